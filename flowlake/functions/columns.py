@@ -27,6 +27,11 @@ def is_attack(label: Column, attack_label: str = ATTACK_LABEL) -> Column:
     return F.coalesce(label == F.lit(attack_label), F.lit(False))
 
 
+def attack_filter(label: Column, attack_label: str = ATTACK_LABEL) -> Column:
+    """Row filter keeping attack rows: a plain equality, so Parquet scans get it as a pushed filter."""
+    return label == F.lit(attack_label)
+
+
 def is_benign(label: Column) -> Column:
     return F.coalesce(label == F.lit(BENIGN_LABEL), F.lit(False))
 

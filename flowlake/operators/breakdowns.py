@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlake.functions.columns import col, count_where, float_column_names, is_attack, is_benign
+from flowlake.functions.columns import attack_filter, col, count_where, float_column_names, is_attack, is_benign
 from flowlake.functions.joins import join_null_safe
 from flowlake.functions.net import ipv4_subnet24
 
@@ -21,7 +21,7 @@ TOP_K = 20
 
 def top_target_ips(silver: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k destinations with the most attack flows, with their distinct attacking sources."""
-    attacks = silver.where(is_attack(F.col("label")))
+    attacks = silver.where(attack_filter(F.col("label")))
     per = attacks.groupBy("dst_ip").agg(
         F.count(F.lit(1)).alias("attack_flows"), F.count_distinct("src_ip").alias("attack_sources"))
     return per.orderBy(F.col("attack_flows").desc(), F.col("dst_ip").asc_nulls_last()).limit(k)
@@ -84,7 +84,7 @@ def traffic_rollup(silver: DataFrame) -> DataFrame:
 
 def source_subnet_attacks(silver: DataFrame) -> DataFrame:
     """Per /24 network of valid IPv4 sources: attack flows and distinct attacking hosts."""
-    attacks = silver.where(is_attack(F.col("label"))).select(
+    attacks = silver.where(attack_filter(F.col("label"))).select(
         ipv4_subnet24(F.col("src_ip")).alias("subnet"), "src_ip")
     return attacks.where(F.col("subnet").isNotNull()).groupBy("subnet").agg(
         F.count(F.lit(1)).alias("attack_flows"), F.count_distinct("src_ip").alias("attack_hosts"))
@@ -96,7 +96,7 @@ def source_rank_per_port(silver: DataFrame, k: int = 5) -> DataFrame:
     The rank filter lets Spark insert a partial per-port limit before the
     window's shuffle, so a port with many sources sends at most k rows per task.
     """
-    attacks = silver.where(is_attack(F.col("label")) & F.col("dst_port").isNotNull() & F.col("src_ip").isNotNull())
+    attacks = silver.where(attack_filter(F.col("label")) & F.col("dst_port").isNotNull() & F.col("src_ip").isNotNull())
     per = attacks.groupBy("dst_port", "src_ip").agg(F.count(F.lit(1)).alias("attack_flows"))
     w = Window.partitionBy("dst_port").orderBy(F.col("attack_flows").desc(), F.col("src_ip").asc())
     ranked = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -2,7 +2,10 @@
 
 Both are iterative DataFrame jobs. Each round's result is checkpointed to the
 session's checkpoint directory (shared storage on a cluster), which cuts the
-lineage so plans stay small and a lost executor recomputes one round only.
+lineage: every round plans a small query over the previous round's files, and
+a lost executor recomputes one round only. (Persisting instead lets the
+logical plan grow with every round, and re-analysing it soon costs more than
+the checkpoint write.)
 Every step is a join or an aggregation; no node's neighbour list is ever
 gathered into one row, so a hub address with millions of links is merged by
 partial aggregation like any other key.
@@ -13,10 +16,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.functions.columns import is_attack
+from flowlake.functions.columns import attack_filter
 from flowlake.storage import checkpoint_root
 
 
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Compute one round and checkpoint it; the round is computed once and then read from the checkpoint."""
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
 def _checksum(edges: DataFrame) -> tuple[int, int]:
     row = edges.agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.xxhash64("x", "y").cast("decimal(38,0)")).alias("h")).first()
@@ -54,7 +66,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct().checkpoint()
     last = _checksum(e)
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = _materialize(_small_star(_large_star(e)))
         now = _checksum(e)
         if now == last:
             break
@@ -69,20 +81,21 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 def attack_graph_components(silver: DataFrame) -> DataFrame:
     """Addresses linked by attack flows: address, component (its smallest address) and component_size."""
-    links = silver.where(is_attack(F.col("label")) & F.col("src_ip").isNotNull() & F.col("dst_ip").isNotNull())
+    links = silver.where(attack_filter(F.col("label")) & F.col("src_ip").isNotNull() & F.col("dst_ip").isNotNull())
     edges = links.select(F.col("src_ip").alias("x"), F.col("dst_ip").alias("y")).distinct()
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(F.col("node").alias("address"), "component", "component_size")
 
 
-def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
              max_iter: int = 200) -> DataFrame:
     """PageRank of a directed graph with edge weights (columns src, dst, w).
 
     r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / out(u) + dangling mass / N), ranks
     summing to 1. Power iteration until no rank changes by more than `tol`
-    relative to its value. Returns node, rank.
+    relative to its value; the remaining error is then below about
+    tol * d / (1 - d) relative (6e-5 by default). Returns node, rank.
     """
     checkpoint_root(weighted_edges.sparkSession)
     e = weighted_edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
@@ -104,7 +117,8 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
         new = ranks.select("node", "_has_out", F.col("rank").alias("_old")).join(
             contrib.withColumnRenamed("dst", "node"), "node", "left").crossJoin(F.broadcast(dangling))
         new = new.select("node", "_has_out", "_old", (F.lit(base) + F.lit(damping) * (
-            F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_dm") / F.lit(float(n)))).alias("rank")).checkpoint()
+            F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_dm") / F.lit(float(n)))).alias("rank"))
+        new = _materialize(new)
         change = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("c")).first().c
         ranks = new.drop("_old")
         if change is None or change <= tol:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.functions.columns import is_attack
+from flowlake.functions.columns import attack_filter, is_attack
 
 
 def approx_distinct_sources_per_port(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -34,7 +34,7 @@ def heavy_hitter_sources(flows: DataFrame, share: float = 0.01, max_items: int =
     reaches 0.75 * share of all attack flows, which keeps every source at or
     above `share` and none below share / 2.
     """
-    attacks = flows.where(is_attack(F.col("label")))
+    attacks = flows.where(attack_filter(F.col("label")))
     k = int(2 / share)
     sketch = attacks.agg(
         F.count(F.lit(1)).alias("_n"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlake.functions.columns import count_where, is_attack, utc_minute
+from flowlake.functions.columns import attack_filter, count_where, is_attack, utc_minute
 from flowlake.schema import BRONZE_COLUMNS, FLOW_SCHEMA
 from flowlake.sources.export_lines import bronze_from_export_lines
 from flowlake.sources.layers import write_layer
@@ -104,7 +104,7 @@ def stream_top_sources(spark: SparkSession, landing_dir: str, checkpoint: str, o
     within the previous top-k plus the changed sources: each batch merges just
     those rows instead of rescanning every source.
     """
-    attacks = file_stream(spark, landing_dir).where(is_attack(F.col("label")))
+    attacks = file_stream(spark, landing_dir).where(attack_filter(F.col("label")))
     counts = attacks.groupBy("src_ip").agg(F.count(F.lit(1)).alias("attack_count"))
 
     def merge(updated: DataFrame, batch_id: int) -> None:
