@@ -133,11 +133,19 @@ def read_incremental_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Write malformed CSV lines with reasons to a quarantine table and good lines to bronze; return the quarantine."""
+    """Write malformed CSV lines with reasons to a quarantine table and good lines to bronze; return the quarantine.
+
+    Lines are checked once and persisted while both tables are written.
+    """
     root = _root(spark, out_root, "quarantine")
-    lines = inputs.export_lines(spark, data_dir)
-    write_layer(lines_src.quarantined_lines(lines), f"{root}/quarantine")
-    write_layer(lines_src.good_bronze_lines(lines), f"{root}/bronze")
+    checked = lines_src.line_problems(inputs.export_lines(spark, data_dir)).persist()
+    try:
+        write_layer(checked.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason"),
+                    f"{root}/quarantine")
+        write_layer(checked.where(F.col("reason").isNull()).select(*lines_src.typed_columns(keep_ids=False)),
+                    f"{root}/bronze")
+    finally:
+        checked.unpersist()
     return spark.read.parquet(f"{root}/quarantine")
 
 
