@@ -5,33 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+_IPV4_SHAPE = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
 
 
-def _octet(address: Column, i: int) -> Column:
-    return F.regexp_extract(address, _IPV4_PATTERN, i).try_cast("int")
+def _octets(address: Column) -> list[Column]:
+    parts = F.split(address, r"\.", 4)
+    return [F.element_at(parts, i).try_cast("int") for i in range(1, 5)]
 
 
 def is_ipv4(address: Column) -> Column:
     """True for a dotted quad whose four decimal parts lie in 0..255."""
-    ok = F.coalesce(address.rlike(_IPV4_PATTERN), F.lit(False))
-    for i in range(1, 5):
-        ok = ok & F.coalesce(_octet(address, i) <= 255, F.lit(False))
-    return ok
+    shaped = F.coalesce(address.rlike(_IPV4_SHAPE), F.lit(False))
+    return shaped & F.when(shaped, F.greatest(*_octets(address)) <= 255).otherwise(F.lit(False))
 
 
 def ipv4_number(address: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for a valid dotted quad, else null."""
-    value = (
-        _octet(address, 1).cast("bigint") * F.lit(1 << 24)
-        + _octet(address, 2).cast("bigint") * F.lit(1 << 16)
-        + _octet(address, 3).cast("bigint") * F.lit(1 << 8)
-        + _octet(address, 4).cast("bigint")
-    )
+    a, b, c, d = _octets(address)
+    value = (a.cast("bigint") * F.lit(1 << 24) + b.cast("bigint") * F.lit(1 << 16)
+             + c.cast("bigint") * F.lit(1 << 8) + d.cast("bigint"))
     return F.when(is_ipv4(address), value)
 
 
 def ipv4_subnet24(address: Column) -> Column:
     """'a.b.c.0/24' without leading zeros for a valid dotted quad, else null."""
-    text = F.concat_ws(".", _octet(address, 1), _octet(address, 2), _octet(address, 3))
-    return F.when(is_ipv4(address), F.concat(text, F.lit(".0/24")))
+    a, b, c, _ = _octets(address)
+    return F.when(is_ipv4(address), F.concat(F.concat_ws(".", a, b, c), F.lit(".0/24")))

@@ -50,14 +50,16 @@ class LayerPaths:
 def input_fingerprint(df: DataFrame) -> str:
     """Fingerprint of the files behind a file-scan DataFrame: path, size and modification time.
 
-    Computed on the executors from file metadata; one small row comes back.
+    One row per file, not per record: the file list comes from the scan, and
+    sizes and times from the binary-file source, which reads no file content
+    when the content column is not selected.
     """
-    meta = df.select(
-        F.col("_metadata.file_path").alias("p"),
-        F.col("_metadata.file_size").alias("s"),
-        F.col("_metadata.file_modification_time").cast("string").alias("m"),
-    ).distinct()
-    row = meta.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("p", "s", "m").cast("decimal(38,0)")).alias("h")).first()
+    files = sorted(df.inputFiles())
+    if not files:
+        return "0:0"
+    meta = df.sparkSession.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+    row = meta.agg(F.count(F.lit(1)).alias("n"),
+                   F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h")).first()
     return f"{row.n}:{row.h}"
 
 
