@@ -36,6 +36,11 @@ def is_benign(label: Column) -> Column:
     return F.coalesce(label == F.lit(BENIGN_LABEL), F.lit(False))
 
 
+def normalized_label(label: Column) -> Column:
+    """A label trimmed of surrounding white space and lower-cased (null stays null)."""
+    return F.lower(F.regexp_replace(label, r"^\s+|\s+$", ""))
+
+
 def is_finite(value: Column) -> Column:
     """True for finite numbers, false for +-Infinity, NaN and null."""
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))

@@ -87,3 +87,21 @@ def hourly_attack_rate_by_port(silver: DataFrame, min_flows: int = 50) -> DataFr
         F.count(F.lit(1)).alias("total_flows"), count_where(is_attack(F.col("label"))).alias("attack_flows"))
     per = per.where(F.col("total_flows") >= min_flows)
     return per.withColumn("attack_rate", ratio_half_up(F.col("attack_flows"), F.col("total_flows"), 4))
+
+
+def daily_attack_summary(silver: DataFrame) -> DataFrame:
+    """Per UTC day of flow start: flows, attack flows, attack share (half up, 4 places),
+    distinct attacking sources and distinct attacked destination ports.
+
+    The day-level trend of the cleaned traffic, one row per day with flows.
+    """
+    attack = is_attack(F.col("label"))
+    per = silver.where(F.col("flow_start").isNotNull()).groupBy(utc_date(F.col("flow_start")).alias("flow_date")).agg(
+        F.count(F.lit(1)).alias("flows"),
+        count_where(attack).alias("attack_flows"),
+        F.count_distinct(F.when(attack, F.col("src_ip"))).alias("attack_sources"),
+        F.count_distinct(F.when(attack, F.col("dst_port"))).alias("attacked_ports"),
+    )
+    return per.select("flow_date", "flows", "attack_flows",
+                      ratio_half_up(F.col("attack_flows"), F.col("flows"), 4).alias("attack_share"),
+                      "attack_sources", "attacked_ports")

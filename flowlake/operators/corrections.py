@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlake.functions.columns import normalized_label
 from flowlake.schema import ATTACK_LABEL
 
 _KEYS = ["flow_id", "flow_start"]
@@ -72,7 +73,7 @@ def merge_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def _is_ddos_loose(label: Column) -> Column:
-    return F.coalesce(F.lower(F.regexp_replace(label, r"^\s+|\s+$", "")) == F.lit(ATTACK_LABEL), F.lit(False))
+    return F.coalesce(normalized_label(label) == F.lit(ATTACK_LABEL), F.lit(False))
 
 
 def correction_audit(corrections: DataFrame, flows: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ many columns it has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.functions.columns import col, float_column_names, is_attack
+from flowlake.functions.columns import col, float_column_names, is_attack, normalized_label
 from flowlake.schema import NON_FEATURE_COLUMNS
 
 
@@ -58,16 +58,12 @@ def non_finite_profile(df: DataFrame) -> DataFrame:
     return _rows_per_column(agg, names, {s: "bigint" for s in stats})
 
 
-def _normalized(label: Column) -> Column:
-    return F.lower(F.regexp_replace(label, r"^\s+|\s+$", ""))
-
-
 def label_variants(flows: DataFrame, label: str = "label") -> DataFrame:
     """Per stored label spelling: flows, its trimmed lower-case form and whether it counts as attack."""
     per = flows.groupBy(col(label)).agg(F.count(F.lit(1)).alias("flows"))
     return per.select(
         col(label).alias("label"), "flows",
-        _normalized(col(label)).alias("normalized"),
+        normalized_label(col(label)).alias("normalized"),
         is_attack(col(label)).alias("counted_as_attack"),
     )
 

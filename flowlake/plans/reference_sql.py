@@ -342,6 +342,20 @@ SELECT * FROM (VALUES ('label', 'label', 'string', true), ('src_ip', 'src_ip', '
   ('tot_bwd_pkts', 'tot_bwd_pkts', 'int', true), ('flow_duration', 'flow_duration', 'bigint', true))
   AS t(role, column_name, actual_type, ok)"""
 
+DAILY_ATTACK_SUMMARY = SILVER + """
+SELECT flow_date, flows, attack_flows, {share} AS attack_share, attack_sources, attacked_ports FROM (
+  SELECT CAST(flow_start AS DATE) AS flow_date, count(*) AS flows,
+         count(*) FILTER (WHERE label = 'ddos') AS attack_flows,
+         count(DISTINCT src_ip) FILTER (WHERE label = 'ddos') AS attack_sources,
+         count(DISTINCT dst_port) FILTER (WHERE label = 'ddos') AS attacked_ports
+  FROM silver WHERE flow_start IS NOT NULL GROUP BY 1)""".format(share=_half_up("attack_flows", "flows", 10000))
+
+LABEL_SPELLING_BY_SENSOR = """
+WITH files AS (SELECT file_id, min(sensor) AS sensor FROM capture_files GROUP BY file_id)
+SELECT f.sensor, r.label, count(*) AS flows, lower(regexp_replace(r.label, '^\\s+|\\s+$', '', 'g')) AS normalized,
+       coalesce(r.label IN ('ddos', 'Benign'), false) AS counted_exactly
+FROM flow_records r LEFT JOIN files f USING (file_id) GROUP BY f.sensor, r.label"""
+
 REFERENCE_SQL: dict[str, str] = {
     "top_source_ips": TOP_SOURCE_IPS,
     "traffic_by_label": TRAFFIC_BY_LABEL,
@@ -391,4 +405,6 @@ REFERENCE_SQL: dict[str, str] = {
     "layer_roundtrip": LAYER_ROUNDTRIP,
     "stream_traffic_by_label": STREAM_TRAFFIC_BY_LABEL,
     "stream_top_sources": STREAM_TOP_SOURCES,
+    "daily_attack_summary": DAILY_ATTACK_SUMMARY,
+    "label_spelling_by_sensor": LABEL_SPELLING_BY_SENSOR,
 }

@@ -177,6 +177,11 @@ def hourly_attack_rate_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.hourly_attack_rate_by_port(inputs.silver(spark, data_dir))
 
 
+def daily_attack_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of silver: flows, attacks, attack share, attacking sources, attacked ports."""
+    return activity.daily_attack_summary(inputs.silver(spark, data_dir))
+
+
 # Joins to reference lists and announcements ---------------------------------------------
 
 def blocklist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +196,11 @@ def sensor_attack_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.sensor_attack_share(inputs.flows(spark, data_dir), inputs.capture_files(spark, data_dir))
 
 
+def label_spelling_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and stored label spelling: flows and whether exact matching counts it."""
+    return enrichment.label_spelling_by_sensor(inputs.flows(spark, data_dir), inputs.capture_files(spark, data_dir))
+
+
 def late_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.late_flow_report(inputs.flows(spark, data_dir), inputs.capture_files(spark, data_dir))
 

@@ -16,8 +16,6 @@ previous version and rewrites its own, so replays are idempotent.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +25,6 @@ from flowlake.schema import BRONZE_COLUMNS, FLOW_SCHEMA
 from flowlake.sources.export_lines import bronze_from_export_lines
 from flowlake.sources.layers import write_layer
 
-Handler = Callable[[DataFrame, int], None]
-
 LINES_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType(), True),
     T.StructField("line_no", T.LongType(), True),
