@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from flowlake.operators.clean import clean_to_silver
 from flowlake.operators.reports import GOLD_TABLES, combined_report_aggregate, gold_report_tables, require_report_columns
 from flowlake.schema import DEFAULT_ROLES, ColumnRoles
+from flowlake.sources.csv_files import bronze_from_csv_files, read_csv_text
 from flowlake.sources.export_lines import bronze_from_export_lines
 from flowlake.sources.layers import Commit, committed_layer, mark_writing, read_commit, read_layer, write_commit, write_layer
 
@@ -96,10 +97,9 @@ def write_committed(spark: SparkSession, root: str, layer: str, df: DataFrame, p
         on_step(layer, "committed")
 
 
-def build_bronze(spark: SparkSession, lines: DataFrame, paths: LayerPaths, fingerprint: str,
+def build_bronze(spark: SparkSession, bronze: DataFrame, paths: LayerPaths, fingerprint: str,
                  fmt: str = "parquet", on_step: StepHook | None = None) -> None:
-    """Parse the CSV exports into typed bronze rows and write the bronze layer."""
-    bronze = bronze_from_export_lines(lines)
+    """Write typed bronze rows (parsed from the CSV exports) as the bronze layer."""
     write_committed(spark, paths.root, "bronze", bronze, paths.bronze, fingerprint, fmt, on_step)
 
 
@@ -126,6 +126,7 @@ def build_gold(spark: SparkSession, paths: LayerPaths, fingerprint: str, fmt: st
         mark_writing(spark, paths.root, "gold", silver.schema, fmt)
         for name in GOLD_TABLES:
             write_layer(tables[name], paths.gold(name), fmt)
+            write_commit(spark, paths.root, Commit(gold_layer(name), fingerprint, tables[name].schema, fmt, True))
             if on_step:
                 on_step("gold", "written")
         write_commit(spark, paths.root, Commit("gold", fingerprint, silver.schema, fmt, True))
@@ -135,6 +136,18 @@ def build_gold(spark: SparkSession, paths: LayerPaths, fingerprint: str, fmt: st
         combined.unpersist()
 
 
+def gold_layer(table: str) -> str:
+    """Commit-record name of one gold table (records its schema for typed reads)."""
+    return f"gold.{table}"
+
+
+def read_gold(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A gold table read back with the schema it was written with; only once the gold layer is complete."""
+    paths = LayerPaths(root)
+    committed_layer(spark, root, "gold", paths.silver)  # raises unless gold is complete
+    return committed_layer(spark, root, gold_layer(table), paths.gold(table))
+
+
 def gold_row_counts(spark: SparkSession, paths: LayerPaths, fmt: str = "parquet") -> DataFrame:
     """One row per gold table: table_name and the rows it holds as stored."""
     parts = [
@@ -148,23 +161,35 @@ def gold_row_counts(spark: SparkSession, paths: LayerPaths, fmt: str = "parquet"
     return out
 
 
-def refresh(spark: SparkSession, lines_path: str, root: str, fmt: str = "parquet", reuse: bool = False,
-            retries: int = 2, roles: ColumnRoles = DEFAULT_ROLES,
-            on_step: StepHook | None = None) -> DataFrame:
-    """Run bronze, silver and gold from the CSV export lines stored at lines_path.
+SOURCES = ("lines", "csv")
+
+
+def refresh(spark: SparkSession, source_path: str, root: str, fmt: str = "parquet", reuse: bool = False,
+            retries: int = 2, roles: ColumnRoles = DEFAULT_ROLES, on_step: StepHook | None = None,
+            source: str = "lines") -> DataFrame:
+    """Run bronze, silver and gold from CSV exports and return the gold row counts.
 
-    With reuse=False every layer is rebuilt and replaced. With reuse=True (a
-    restart after a stop) a layer is skipped when its commit is complete and was
-    built from the same input. Each stage is retried up to `retries` times.
-    Returns the gold row counts.
+    `source` says what source_path holds: "lines", a table of export lines
+    (file_id, line_no, line) with a header per file, or "csv", CSV files
+    sharing one header layout. With reuse=False every layer is rebuilt and
+    replaced. With reuse=True (a restart after a stop) a layer is skipped when
+    its commit is complete and was built from the same input. Each stage is
+    retried up to `retries` times.
     """
+    if source not in SOURCES:
+        raise ValueError(f"unknown source {source!r}; use one of {SOURCES}")
     paths = LayerPaths(root)
-    lines = spark.read.parquet(lines_path)
-    require_report_columns(bronze_from_export_lines(lines), roles)
-    source = input_fingerprint(lines)
-    fp = {s: _derived(source, s) for s in ("bronze", "silver", "gold")}
+    if source == "csv":
+        scanned = read_csv_text(spark, source_path)
+        bronze = bronze_from_csv_files(spark, source_path)
+    else:
+        scanned = spark.read.parquet(source_path)
+        bronze = bronze_from_export_lines(scanned)
+    require_report_columns(bronze, roles)
+    origin = input_fingerprint(scanned)
+    fp = {s: _derived(origin, s) for s in ("bronze", "silver", "gold")}
     stages = [
-        ("bronze", lambda: build_bronze(spark, lines, paths, fp["bronze"], fmt, on_step)),
+        ("bronze", lambda: build_bronze(spark, bronze, paths, fp["bronze"], fmt, on_step)),
         ("silver", lambda: build_silver(spark, paths, fp["silver"], fmt, on_step)),
         ("gold", lambda: build_gold(spark, paths, fp["gold"], fmt, roles, on_step)),
     ]
