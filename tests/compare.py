@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import decimal
 import math
 
@@ -62,3 +64,11 @@ def assert_same(actual, expected, ordered: bool = False, places: int = 6) -> Non
     assert len(a) == len(e), f"row counts differ: {len(a)} != {len(e)}"
     for i, (x, y) in enumerate(zip(a, e)):
         assert x == y, f"row {i} differs:\n  got      {x}\n  expected {y}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of a DataFrame, as explain prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()

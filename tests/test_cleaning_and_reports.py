@@ -7,15 +7,15 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same, spark_rows
+from compare import assert_same, plan_text, spark_rows
 from flowlake.operators import clean, reports
 from flowlake.schema import ColumnRoles
 
 # A hand-checkable export: made-up flows for the test, with the original export column names.
-F1_COLUMNS = ("`Unnamed: 0` int, `Flow ID` string, `Src IP` string, `Dst Port` int, `Flow Duration` bigint, "
-              "`Tot Fwd Pkts` int, `Tot Bwd Pkts` int, `Byte Rate` double, `Pkt Len` double, Label string")
+GOLDEN_COLUMNS = ("`Unnamed: 0` int, `Flow ID` string, `Src IP` string, `Dst Port` int, `Flow Duration` bigint, "
+                  "`Tot Fwd Pkts` int, `Tot Bwd Pkts` int, `Byte Rate` double, `Pkt Len` double, Label string")
 INF = float("inf")
-F1_ROWS = [
+GOLDEN_ROWS = [
     (0, "f0", "10.0.0.1", 80, 100, 2, 1, 10.0, 1.0, "ddos"),
     (1, "f1", "10.0.0.1", 80, 100, 2, 1, 10.0, 1.0, "ddos"),
     (2, "f2", "10.0.0.1", 80, 200, 4, 0, INF, 2.0, "ddos"),
@@ -27,44 +27,44 @@ F1_ROWS = [
     (8, "f8", None, 443, 70, 3, 2, 10.0, 5.0, "ddos"),
     (9, "f9", "10.0.0.5", None, 10, 5, 5, 20.0, 3.0, None),
 ]
-F1_ROLES = ColumnRoles(label="Label", src_ip="Src IP", dst_port="Dst Port", fwd_pkts="Tot Fwd Pkts",
-                       bwd_pkts="Tot Bwd Pkts", flow_duration="Flow Duration")
+GOLDEN_ROLES = ColumnRoles(label="Label", src_ip="Src IP", dst_port="Dst Port", fwd_pkts="Tot Fwd Pkts",
+                           bwd_pkts="Tot Bwd Pkts", flow_duration="Flow Duration")
 
 
 @pytest.fixture(scope="module")
-def f1_silver(spark):
-    raw = spark.createDataFrame(F1_ROWS, F1_COLUMNS)
+def golden_silver(spark):
+    raw = spark.createDataFrame(GOLDEN_ROWS, GOLDEN_COLUMNS)
     bronze = clean.drop_columns(raw, ["Unnamed: 0", "Flow ID"])
     return bronze, clean.clean_to_silver(bronze)
 
 
-def test_f1_means_and_silver(f1_silver):
-    bronze, silver = f1_silver
+def test_golden_means_and_silver(golden_silver):
+    bronze, silver = golden_silver
     means = clean.column_means(bronze).first()
     assert means["mean_Byte Rate"] == 20.0 and means["mean_Pkt Len"] == 3.0
     assert silver.count() == 8
     assert silver.columns == bronze.columns
 
 
-def test_f1_gold(f1_silver):
-    _, silver = f1_silver
-    assert spark_rows(reports.top_source_ips(silver, F1_ROLES)) == [("10.0.0.1", 2), ("10.0.0.2", 1), (None, 1)]
-    assert spark_rows(reports.traffic_by_label(silver, F1_ROLES)) == [
+def test_golden_gold(golden_silver):
+    _, silver = golden_silver
+    assert spark_rows(reports.top_source_ips(silver, GOLDEN_ROLES)) == [("10.0.0.1", 2), ("10.0.0.2", 1), (None, 1)]
+    assert spark_rows(reports.traffic_by_label(silver, GOLDEN_ROLES)) == [
         (None, 1, 5, 5), ("Benign", 2, 11, 8), ("DDoS", 1, 1, 1), ("ddos", 4, 15, 6)]
-    assert spark_rows(reports.attack_rate_by_port(silver, F1_ROLES)) == [
+    assert spark_rows(reports.attack_rate_by_port(silver, GOLDEN_ROLES)) == [
         (80, 3, 2, 0.6667), (443, 3, 2, 0.6667), (53, 1, 0, 0.0), (None, 1, 0, 0.0)]
-    assert_same(spark_rows(reports.flow_duration_stats(silver, F1_ROLES)), [
+    assert_same(spark_rows(reports.flow_duration_stats(silver, GOLDEN_ROLES)), [
         (None, 10.0, 10, 10), ("Benign", 1000.0, 1000, 1000), ("DDoS", 50.0, 50, 50), ("ddos", 167.75, 70, 301)])
 
 
-def test_f1_gold_from_one_combined_scan(f1_silver):
-    _, silver = f1_silver
-    tables = reports.gold_report_tables(reports.combined_report_aggregate(silver, F1_ROLES), F1_ROLES)
+def test_golden_gold_from_one_combined_scan(golden_silver):
+    _, silver = golden_silver
+    tables = reports.gold_report_tables(reports.combined_report_aggregate(silver, GOLDEN_ROLES), GOLDEN_ROLES)
     for name, direct in [("top_source_ips", reports.top_source_ips), ("traffic_by_label", reports.traffic_by_label),
                          ("attack_rate_by_port", reports.attack_rate_by_port)]:
-        assert spark_rows(tables[name]) == spark_rows(direct(silver, F1_ROLES)), name
+        assert spark_rows(tables[name]) == spark_rows(direct(silver, GOLDEN_ROLES)), name
     assert_same(spark_rows(tables["flow_duration_stats"]),
-                spark_rows(reports.flow_duration_stats(silver, F1_ROLES)))
+                spark_rows(reports.flow_duration_stats(silver, GOLDEN_ROLES)))
 
 
 def test_nan_is_missing_and_imputed(spark):
@@ -82,7 +82,7 @@ def test_all_null_and_all_infinite_columns_stay_null(spark):
 def test_no_float_column_only_deduplicates(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "k int, s string")
     out = clean.clean_to_silver(df)
-    assert "BroadcastNestedLoopJoin" not in out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan_text(out)
     assert sorted(spark_rows(out), key=repr) == sorted([(1, "a"), (None, None)], key=repr)
 
 

@@ -9,7 +9,7 @@ from flowlake.plans.refresh import LayerPaths, read_gold, refresh
 from flowlake.sources import csv_files as C
 
 # A hand-checkable export file made up for the test (10 flows, original export header).
-F1_CSV = """Unnamed: 0,Flow ID,Src IP,Dst Port,Flow Duration,Tot Fwd Pkts,Tot Bwd Pkts,Byte Rate,Pkt Len,Label
+GOLDEN_CSV = """Unnamed: 0,Flow ID,Src IP,Dst Port,Flow Duration,Tot Fwd Pkts,Tot Bwd Pkts,Byte Rate,Pkt Len,Label
 0,f0,10.0.0.1,80,100,2,1,10.0,1.0,ddos
 1,f1,10.0.0.1,80,100,2,1,10.0,1.0,ddos
 2,f2,10.0.0.1,80,200,4,0,Infinity,2.0,ddos
@@ -31,9 +31,9 @@ def _file(tmp_path, name, text):
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "json"])
-def test_f1_csv_through_the_refresh(spark, tmp_path, fmt):
+def test_golden_csv_through_the_refresh(spark, tmp_path, fmt):
     root = str(tmp_path / "out")
-    counts = dict(spark_rows(refresh(spark, _file(tmp_path, "in", F1_CSV), root, fmt=fmt, source="csv")))
+    counts = dict(spark_rows(refresh(spark, _file(tmp_path, "in", GOLDEN_CSV), root, fmt=fmt, source="csv")))
     assert counts == {"top_source_ips": 3, "traffic_by_label": 4, "attack_rate_by_port": 4, "flow_duration_stats": 4}
     paths = LayerPaths(root)
 
@@ -75,7 +75,7 @@ def test_inference_reads_every_row_by_default(spark, tmp_path):
 
 
 def test_bronze_maps_columns_by_header_name(spark, tmp_path):
-    a = C.bronze_from_csv_files(spark, _file(tmp_path, "a", F1_CSV))
+    a = C.bronze_from_csv_files(spark, _file(tmp_path, "a", GOLDEN_CSV))
     assert a.columns[:3] == ["src_ip", "src_port", "dst_ip"]
     assert "row_idx" not in a.columns and "flow_id" not in a.columns
     b = C.bronze_from_csv_files(spark, _file(tmp_path, "b", "Src IP,Label\n10.1.1.1,ddos\n"))

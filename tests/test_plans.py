@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import contextlib
 import inspect
-import io
 
 import pytest
 
+from compare import plan_text
 from conftest import data_dir
 from flowlake.plans import views
 
@@ -15,10 +14,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 
 
 def plan(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
-    return out.getvalue()
+    return plan_text(df)
 
 
 @pytest.fixture(scope="module")
