@@ -126,10 +126,10 @@ def build_gold(spark: SparkSession, paths: LayerPaths, fingerprint: str, fmt: st
         mark_writing(spark, paths.root, "gold", silver.schema, fmt)
         for name in GOLD_TABLES:
             write_layer(tables[name], paths.gold(name), fmt)
-            write_commit(spark, paths.root, Commit(gold_layer(name), fingerprint, tables[name].schema, fmt, True))
             if on_step:
                 on_step("gold", "written")
-        write_commit(spark, paths.root, Commit("gold", fingerprint, silver.schema, fmt, True))
+        parts = [Commit(gold_layer(name), fingerprint, tables[name].schema, fmt, True) for name in GOLD_TABLES]
+        write_commit(spark, paths.root, Commit("gold", fingerprint, silver.schema, fmt, True), parts)
         if on_step:
             on_step("gold", "committed")
     finally:
@@ -143,9 +143,7 @@ def gold_layer(table: str) -> str:
 
 def read_gold(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A gold table read back with the schema it was written with; only once the gold layer is complete."""
-    paths = LayerPaths(root)
-    committed_layer(spark, root, "gold", paths.silver)  # raises unless gold is complete
-    return committed_layer(spark, root, gold_layer(table), paths.gold(table))
+    return committed_layer(spark, root, gold_layer(table), LayerPaths(root).gold(table))
 
 
 def gold_row_counts(spark: SparkSession, paths: LayerPaths, fmt: str = "parquet") -> DataFrame:

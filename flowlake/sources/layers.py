@@ -65,32 +65,45 @@ class Commit:
 _RECORD_SCHEMA = "layer string, fingerprint string, schema string, fmt string, complete boolean"
 
 
+def _group(layer: str) -> str:
+    """Records of a layer's parts ("gold.top_source_ips") live in the layer's record file ("gold")."""
+    return layer.split(".", 1)[0]
+
+
 def commit_path(root: str, layer: str) -> str:
-    return f"{root.rstrip('/')}/_commits/{layer}"
+    return f"{root.rstrip('/')}/_commits/{_group(layer)}"
 
 
-def write_commit(spark: SparkSession, root: str, commit: Commit) -> None:
-    """Record a layer's state; the record is one small JSON row."""
-    row = (commit.layer, commit.fingerprint, commit.schema.json(), commit.fmt, commit.complete)
-    spark.createDataFrame([row], _RECORD_SCHEMA).coalesce(1).write.mode("overwrite").json(
+def write_commit(spark: SparkSession, root: str, commit: Commit, parts: list[Commit] = ()) -> None:
+    """Record a layer's state, and its parts' schemas, as one small JSON file (one write job)."""
+    rows = [(c.layer, c.fingerprint, c.schema.json(), c.fmt, c.complete) for c in [commit, *parts]]
+    spark.createDataFrame(rows, _RECORD_SCHEMA).coalesce(1).write.mode("overwrite").json(
         commit_path(root, commit.layer))
 
 
 def read_commit(spark: SparkSession, root: str, layer: str) -> Commit | None:
-    """The layer's commit record, or None when there is none."""
+    """The record of a layer (or of one of its parts), or None when there is none."""
     try:
         rows = spark.read.schema(_RECORD_SCHEMA).json(commit_path(root, layer)).collect()
     except Exception:  # no record written yet
         return None
-    if len(rows) != 1:
-        return None
-    r = rows[0]
+    group = [r for r in rows if r.layer == _group(layer)]
+    match = [r for r in rows if r.layer == layer]
+    if len(group) != 1 or len(match) != 1 or not group[0].complete:
+        return None if len(match) != 1 else Commit(layer, "", T.StructType(), match[0].fmt, False)
+    r = match[0]
     return Commit(r.layer, r.fingerprint, T.StructType.fromJson(json.loads(r.schema)), r.fmt, bool(r.complete))
 
 
 def mark_writing(spark: SparkSession, root: str, layer: str, schema: T.StructType, fmt: str) -> None:
-    """Invalidate the layer before its data is replaced."""
-    write_commit(spark, root, Commit(layer, "", schema, fmt, False))
+    """Invalidate the layer before its data is replaced.
+
+    Skipped when there is no complete record: then nothing claims the old data
+    is whole, and a stop before the final record leaves it unclaimed.
+    """
+    current = read_commit(spark, root, layer)
+    if current is not None and current.complete:
+        write_commit(spark, root, Commit(layer, "", schema, fmt, False))
 
 
 def committed_layer(spark: SparkSession, root: str, layer: str, path: str) -> DataFrame:
