@@ -141,8 +141,14 @@ def stream_windowed_attacks(spark: SparkSession, landing_dir: str, checkpoint: s
     exhausted are appended then. Returns every window.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
+        # The batch and the merged windows are persisted while in use; both can be
+        # recomputed from files already written, so a lost executor costs a recompute.
+        batch = batch.select("flow_start", "label").persist()
         last_max = _max_event(spark, out_dir, batch_id - 1)
-        rows = batch.select("flow_start", "label").withColumn("window_start", utc_minute(F.col("flow_start")))
+        new_max = batch.agg(F.max(F.unix_micros(F.col("flow_start")))).first()[0]
+        if last_max is not None and (new_max is None or new_max < last_max):
+            new_max = last_max
+        rows = batch.withColumn("window_start", utc_minute(F.col("flow_start")))
         if last_max is not None:
             watermark = F.lit(last_max - delay_seconds * 1_000_000)
             rows = rows.where(F.unix_micros(F.col("window_start")) + F.lit(60_000_000) > watermark)
@@ -150,20 +156,20 @@ def stream_windowed_attacks(spark: SparkSession, landing_dir: str, checkpoint: s
             count_where(is_attack(F.col("label"))).alias("attack_flows"), F.count(F.lit(1)).alias("flows"))
         open_prev = _read_version(spark, out_dir, "open", batch_id - 1, WINDOW_SCHEMA)
         merged = open_prev.unionByName(fresh).groupBy("window_start").agg(
-            F.sum("attack_flows").cast("bigint").alias("attack_flows"), F.sum("flows").cast("bigint").alias("flows"))
-        new_max = batch.agg(F.max(F.unix_micros(F.col("flow_start")))).first()[0]
-        if last_max is not None and (new_max is None or new_max < last_max):
-            new_max = last_max
-        merged = merged.checkpoint()
-        if new_max is not None:
-            cutoff = F.lit(new_max - delay_seconds * 1_000_000)
-            is_final = F.unix_micros(F.col("window_start")) + F.lit(60_000_000) <= cutoff
+            F.sum("attack_flows").cast("bigint").alias("attack_flows"),
+            F.sum("flows").cast("bigint").alias("flows")).persist()
+        try:
+            if new_max is not None:
+                cutoff = F.lit(new_max - delay_seconds * 1_000_000)
+                is_final = F.unix_micros(F.col("window_start")) + F.lit(60_000_000) <= cutoff
+            else:
+                is_final = F.lit(False)
             write_layer(merged.where(is_final), _version(out_dir, "final", batch_id))
             write_layer(merged.where(~is_final), _version(out_dir, "open", batch_id))
-        else:
-            write_layer(merged.limit(0), _version(out_dir, "final", batch_id))
-            write_layer(merged, _version(out_dir, "open", batch_id))
-        write_layer(spark.createDataFrame([(new_max,)], MAX_SCHEMA), _version(out_dir, "max_event", batch_id))
+            write_layer(spark.createDataFrame([(new_max,)], MAX_SCHEMA), _version(out_dir, "max_event", batch_id))
+        finally:
+            merged.unpersist()
+            batch.unpersist()
 
     _run(file_stream(spark, landing_dir).writeStream.foreachBatch(step), checkpoint)
     return finished_windows(spark, out_dir)
@@ -201,21 +207,27 @@ def stream_dedupe_flows(spark: SparkSession, landing_dir: str, checkpoint: str,
     schema = T.StructType([f for f in FLOW_SCHEMA.fields if f.name in _BRONZE_NAMES])
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        rows = _canonical_doubles(batch).persist()
         last_max = _max_event(spark, out_dir, batch_id - 1)
-        rows = _canonical_doubles(batch)
-        if last_max is not None:
-            rows = rows.where(F.unix_micros(F.col("flow_start")) >= F.lit(last_max - delay_seconds * 1_000_000))
-        seen = _read_version(spark, out_dir, "seen", batch_id - 1, schema)
-        new = rows.distinct().subtract(seen).checkpoint()
-        write_layer(new, _version(out_dir, "rows", batch_id))
-        new_max = batch.agg(F.max(F.unix_micros(F.col("flow_start")))).first()[0]
+        new_max = rows.agg(F.max(F.unix_micros(F.col("flow_start")))).first()[0]
         if last_max is not None and (new_max is None or new_max < last_max):
             new_max = last_max
-        kept = seen.unionByName(new)
-        if new_max is not None:
-            kept = kept.where(F.unix_micros(F.col("flow_start")) >= F.lit(new_max - delay_seconds * 1_000_000))
-        write_layer(kept, _version(out_dir, "seen", batch_id))
-        write_layer(spark.createDataFrame([(new_max,)], MAX_SCHEMA), _version(out_dir, "max_event", batch_id))
+        kept_rows = rows
+        if last_max is not None:
+            kept_rows = rows.where(
+                F.unix_micros(F.col("flow_start")) >= F.lit(last_max - delay_seconds * 1_000_000))
+        seen = _read_version(spark, out_dir, "seen", batch_id - 1, schema)
+        new = kept_rows.distinct().subtract(seen).persist()
+        try:
+            write_layer(new, _version(out_dir, "rows", batch_id))
+            kept = seen.unionByName(new)
+            if new_max is not None:
+                kept = kept.where(F.unix_micros(F.col("flow_start")) >= F.lit(new_max - delay_seconds * 1_000_000))
+            write_layer(kept, _version(out_dir, "seen", batch_id))
+            write_layer(spark.createDataFrame([(new_max,)], MAX_SCHEMA), _version(out_dir, "max_event", batch_id))
+        finally:
+            new.unpersist()
+            rows.unpersist()
 
     _run(file_stream(spark, landing_dir).writeStream.foreachBatch(step), checkpoint)
     return spark.read.schema(schema).parquet(f"{out_dir}/rows").select(*_BRONZE_NAMES)
