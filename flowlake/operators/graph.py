@@ -98,15 +98,22 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-5
     tol * d / (1 - d) relative (6e-5 by default). Returns node, rank.
     """
     checkpoint_root(weighted_edges.sparkSession)
+    spark = weighted_edges.sparkSession
     e = weighted_edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("_out"))
-    trans = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint()
+    # The transition table is hash-partitioned by source once and kept for every round:
+    # each round's join to the ranks then reuses that partitioning instead of
+    # shuffling all edges again. (A checkpoint would forget the partitioning.)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    trans = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).repartition(
+        parts, "src").persist()
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     nodes = nodes.join(has_out, "node", "left").select(
         "node", F.coalesce(F.col("_has_out"), F.lit(False)).alias("_has_out")).checkpoint()
     n = nodes.count()
     if n == 0:
+        trans.unpersist()
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     ranks = nodes.select("node", "_has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     base = (1.0 - damping) / n
@@ -123,6 +130,7 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-5
         ranks = new.drop("_old")
         if change is None or change <= tol:
             break
+    trans.unpersist()
     return ranks.select("node", "rank")
 
 
