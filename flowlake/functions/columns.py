@@ -60,9 +60,10 @@ def ratio_half_up(numerator: Column, denominator: Column, places: int) -> Column
     scale = 10 ** places
     n = F.abs(numerator).cast("decimal(38,0)")
     d = denominator.cast("decimal(38,0)")
-    q = F.call_function("div", n * F.lit(2 * scale) + d, d * F.lit(2))
+    q = F.call_function("div", n * F.lit(2 * scale) + d, d * F.lit(2)).cast("decimal(38,0)")
     signed = F.when(numerator < 0, -q).otherwise(q)
-    return F.when(denominator > 0, signed / F.lit(float(scale)))
+    # Divide in decimal and convert once, so the result is the double nearest the rounded value.
+    return F.when(denominator > 0, (signed / F.lit(scale).cast("decimal(38,0)")).cast("double"))
 
 
 def mean_half_up(value: Column, places: int) -> Column:
