@@ -117,7 +117,8 @@ def nearest_rank_percentiles(df: DataFrame, group_col: str, value_col: str,
                              quantiles: Sequence[tuple[str, float]]) -> DataFrame:
     """Exact nearest-rank percentiles of an integer column per group: the value at position ceil(q*n).
 
-    Distributed selection in three steps, none of which gathers a whole group:
+    Distributed selection in three steps, none of which gathers a whole group
+    (the first runs when this function is called; the rest stay lazy):
     1. count rows per (group, value) and per (group, value bucket), where
        buckets are a fine order-preserving log scale of the value;
     2. a running count over each group's few thousand buckets finds the bucket
@@ -127,18 +128,23 @@ def nearest_rank_percentiles(df: DataFrame, group_col: str, value_col: str,
     all null for a group with no values.
     """
     g, v = col(group_col), col(value_col)
-    vals = df.select(g.alias("_g"), v.alias("_v"))
-    groups = vals.groupBy("_g").agg(F.count("_v").alias("n"))
-    present = vals.where(F.col("_v").isNotNull())
-    counts = present.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", _value_bucket(F.col("_v")))
+    # One count per (group, value), nulls included, feeds every later step. It is
+    # checkpointed (to the session's checkpoint directory), so the input is read and
+    # aggregated once: otherwise the optimizer pushes different filters into each
+    # branch and recomputes the input for every one of them.
+    counts_all = df.select(g.alias("_g"), v.alias("_v")).groupBy("_g", "_v").agg(
+        F.count(F.lit(1)).alias("_c")).checkpoint()
+    groups = counts_all.groupBy("_g").agg(
+        F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(F.lit(0))).cast("bigint").alias("n"))
+    counts = counts_all.where(F.col("_v").isNotNull()).withColumn("_b", _value_bucket(F.col("_v")))
     buckets = counts.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
     wb = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = buckets.withColumn("_upto", F.sum("_bc").over(wb)).withColumn("_before", F.col("_upto") - F.col("_bc"))
-    targets = None
-    for name, q in quantiles:
-        t = groups.where(F.col("n") > 0).select("_g", F.lit(name).alias("_q"),
-                                               F.ceil(F.lit(str(q)).cast("decimal(10,6)") * F.col("n")).cast("bigint").alias("_r"))
-        targets = t if targets is None else targets.unionByName(t)
+    wanted = F.array(*[
+        F.struct(F.lit(name).alias("_q"),
+                 F.ceil(F.lit(str(q)).cast("decimal(10,6)") * F.col("n")).cast("bigint").alias("_r"))
+        for name, q in quantiles])
+    targets = groups.where(F.col("n") > 0).select("_g", F.inline(wanted))
     hit = join_null_safe(targets, cum, ["_g"]).where((F.col("_r") > F.col("_before")) & (F.col("_r") <= F.col("_upto")))
     hit = hit.select("_g", "_q", "_b", (F.col("_r") - F.col("_before")).alias("_rr"))
     inside = join_null_safe(counts, hit, ["_g", "_b"])
