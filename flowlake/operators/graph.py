@@ -61,6 +61,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     Returns node, component.
     """
     checkpoint_root(edges.sparkSession)  # fail early when no checkpoint directory is set
+    edges = edges.checkpoint()  # read by both the node list and the first round: compute it once
     nodes = edges.select(F.col("x").alias("node")).unionByName(edges.select(F.col("y").alias("node"))).distinct()
     e = edges.where(F.col("x") != F.col("y")).select(
         F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct().checkpoint()
@@ -99,7 +100,7 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-5
     """
     checkpoint_root(weighted_edges.sparkSession)
     spark = weighted_edges.sparkSession
-    e = weighted_edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
+    e = weighted_edges.groupBy("src", "dst").agg(F.sum("w").alias("w")).checkpoint()  # read by three branches
     out_w = e.groupBy("src").agg(F.sum("w").alias("_out"))
     # The transition table is hash-partitioned by source once and kept for every round:
     # each round's join to the ranks then reuses that partitioning instead of
