@@ -1,0 +1 @@
+"""Column expressions: text parsing, rounding, time buckets, IPv4, joins."""

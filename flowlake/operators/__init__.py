@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: cleaning, reports, profiles, joins, sketches, graphs, models."""

@@ -1,0 +1 @@
+"""Entry points over a data directory, the layered refresh, and reference SQL for tests."""

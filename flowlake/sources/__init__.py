@@ -1,0 +1 @@
+"""Readers of CSV exports and the stored layers."""
