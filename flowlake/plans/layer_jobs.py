@@ -78,6 +78,15 @@ def layer_roundtrip(spark: SparkSession, data_dir: str, out_root: str | None = N
     return read_layer(spark, path, flows.schema, fmt)
 
 
+def json_layer_roundtrip(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write all flow records as a JSON Lines layer and read them back with the writer's schema.
+
+    JSON keeps no types of its own; reading with the written schema keeps them,
+    along with column order, all-null columns and non-finite doubles.
+    """
+    return layer_roundtrip(spark, data_dir, out_root or fresh_dir(spark, "json-roundtrip"), fmt="json")
+
+
 def partitioned_bronze_write(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Write bronze (with file_id) partitioned by UTC flow date; rows per date as stored.
 

@@ -403,6 +403,7 @@ REFERENCE_SQL: dict[str, str] = {
     "partitioned_bronze_write": PARTITIONED_BRONZE_WRITE,
     "incremental_ingest": INCREMENTAL_INGEST,
     "layer_roundtrip": LAYER_ROUNDTRIP,
+    "json_layer_roundtrip": LAYER_ROUNDTRIP,
     "stream_traffic_by_label": STREAM_TRAFFIC_BY_LABEL,
     "stream_top_sources": STREAM_TOP_SOURCES,
     "daily_attack_summary": DAILY_ATTACK_SUMMARY,
