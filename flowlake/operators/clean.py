@@ -66,22 +66,26 @@ def column_means(df: DataFrame, columns: Iterable[str] | None = None) -> DataFra
     return df.agg(*[F.avg(finite_or_null(col(c))).alias("mean_" + c) for c in targets])
 
 
-def impute_means(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+def impute_means(df: DataFrame, columns: Iterable[str] | None = None,
+                 means_from: DataFrame | None = None) -> DataFrame:
     """Fill nulls in each floating-point column with that column's global mean.
 
-    Non-finite values are nulled first, so they are filled too. The single-row
-    means table is broadcast to every task. With no floating-point column the
-    input is returned as it is and no means job runs.
+    Non-finite values are nulled first, so they are filled too. The means are
+    one aggregation pass (partial per task), whose single row of numbers
+    becomes literals in the fill expressions; this runs when the function is
+    called. With no floating-point column the input is returned as it is and
+    no means job runs. `means_from` may name a cheaper DataFrame with the same
+    floating-point values (for example the input before a join that only
+    changes other columns) to take means from.
     """
     targets = _targets(df, columns)
     cleaned = null_non_finite(df, targets)
     if not targets:
         return cleaned
-    means = column_means(cleaned, targets)
+    means = column_means(means_from if means_from is not None else cleaned, targets).first()
     types = {f.name: f.dataType for f in df.schema.fields}
-    joined = cleaned.crossJoin(F.broadcast(means))
-    return joined.select(*[
-        F.coalesce(col(f.name), col("mean_" + f.name).cast(types[f.name])).alias(f.name)
+    return cleaned.select(*[
+        F.coalesce(col(f.name), F.lit(means["mean_" + f.name]).cast(types[f.name])).alias(f.name)
         if f.name in targets else col(f.name)
         for f in df.schema.fields
     ])
@@ -96,12 +100,13 @@ def deduplicate(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def clean_to_silver(bronze: DataFrame) -> DataFrame:
+def clean_to_silver(bronze: DataFrame, means_from: DataFrame | None = None) -> DataFrame:
     """Silver rows from bronze: non-finite to null, means imputed, exact duplicates removed.
 
-    Means are taken before deduplication, over every bronze row.
+    Means are taken before deduplication, over every bronze row (or over
+    `means_from`, which must hold the same floating-point values).
     """
-    return deduplicate(impute_means(bronze))
+    return deduplicate(impute_means(bronze, means_from=means_from))
 
 
 def silver_from_flows(flows: DataFrame) -> DataFrame:

@@ -118,16 +118,21 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-5
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     ranks = nodes.select("node", "_has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     base = (1.0 - damping) / n
+    # Rank mass held by nodes without out-edges, spread evenly in the next round.
+    dangling_mass = ranks.where(~F.col("_has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
         contrib = trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        dangling = ranks.where(~F.col("_has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dm"))
         new = ranks.select("node", "_has_out", F.col("rank").alias("_old")).join(
-            contrib.withColumnRenamed("dst", "node"), "node", "left").crossJoin(F.broadcast(dangling))
+            contrib.withColumnRenamed("dst", "node"), "node", "left")
         new = new.select("node", "_has_out", "_old", (F.lit(base) + F.lit(damping) * (
-            F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_dm") / F.lit(float(n)))).alias("rank"))
+            F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"))
         new = _materialize(new)
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("c")).first().c
+        # One small aggregate per round: the largest relative change and the next dangling mass.
+        stats = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
+            F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling")).first()
+        change, dangling_mass = stats.change, stats.dangling
         ranks = new.drop("_old")
         if change is None or change <= tol:
             break

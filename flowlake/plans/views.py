@@ -218,8 +218,12 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_attack_rate_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attack rate by port after applying label corrections before cleaning."""
-    fixed = corrections.apply_corrections(inputs.flows(spark, data_dir), inputs.label_corrections(spark, data_dir))
-    return reports.attack_rate_by_port(clean.silver_from_flows(fixed.drop("corrected")))
+    flows = inputs.flows(spark, data_dir)
+    fixed = corrections.apply_corrections(flows, inputs.label_corrections(spark, data_dir))
+    # Corrections change labels only, so the column means come from the flows as
+    # stored and the corrections join runs once, for the rows.
+    silver = clean.clean_to_silver(clean.to_bronze(fixed.drop("corrected")), means_from=clean.to_bronze(flows))
+    return reports.attack_rate_by_port(silver)
 
 
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
