@@ -1,8 +1,9 @@
 """Bronze and silver cleaning: drop ID columns, null non-finite doubles, impute means, deduplicate.
 
-All steps are lazy DataFrame -> DataFrame functions. Cleaning keys off the
-schema: every float or double column is a cleaning target, every other column
-passes through untouched.
+All steps are DataFrame -> DataFrame functions and stay lazy, except that
+imputation runs its one small means aggregation when called. Cleaning keys off
+the schema: every float or double column is a cleaning target, every other
+column passes through untouched.
 """
 
 from __future__ import annotations

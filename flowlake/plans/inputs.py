@@ -45,5 +45,5 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned, deduplicated flows (lazy; computed from flow records on each use)."""
+    """Cleaned, deduplicated flows, computed from the flow records on each use (the means run now)."""
     return silver_from_flows(flows(spark, data_dir))

@@ -1,8 +1,10 @@
 """Read-only queries over a data directory, one function per report.
 
 Each function takes (spark, data_dir), reads the input tables it needs from
-data_dir and returns a lazy DataFrame; nothing runs until the caller acts on
-it. Reports described as "in silver" clean the flow records on the fly.
+data_dir and returns a DataFrame. The main work runs when the caller acts on
+it; small aggregates the plan needs as constants (silver's column means, size
+checks before a broadcast) run when the function is called. Reports described
+as "in silver" clean the flow records on the fly.
 """
 
 from __future__ import annotations
