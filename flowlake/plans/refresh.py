@@ -141,6 +141,20 @@ def gold_layer(table: str) -> str:
     return f"gold.{table}"
 
 
+def read_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """The refresh's bronze layer, typed as written; raises unless the layer is complete."""
+    return committed_layer(spark, root, "bronze", LayerPaths(root).bronze)
+
+
+def read_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The refresh's silver layer, typed as written; raises unless the layer is complete.
+
+    Any operator in flowlake.operators that takes silver can run on it, instead
+    of cleaning the flow records again.
+    """
+    return committed_layer(spark, root, "silver", LayerPaths(root).silver)
+
+
 def read_gold(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A gold table read back with the schema it was written with; only once the gold layer is complete."""
     return committed_layer(spark, root, gold_layer(table), LayerPaths(root).gold(table))

@@ -11,7 +11,7 @@ from compare import assert_same, spark_rows
 from conftest import data_dir
 from flowlake.operators import corrections, reports
 from flowlake.plans import layer_jobs
-from flowlake.plans.refresh import LayerPaths, refresh
+from flowlake.plans.refresh import LayerPaths, read_bronze, read_silver, refresh
 from flowlake.schema import EXPORT_HEADER
 from flowlake.sources.layers import read_commit, read_layer, write_layer
 
@@ -63,9 +63,9 @@ def test_refresh_replaces_all_outputs(spark, tmp_path):
     assert first == {"top_source_ips": 4, "traffic_by_label": 2, "attack_rate_by_port": 1, "flow_duration_stats": 2}
     second = dict(spark_rows(refresh(spark, small, root)))
     assert second == {"top_source_ips": 1, "traffic_by_label": 1, "attack_rate_by_port": 1, "flow_duration_stats": 1}
-    paths = LayerPaths(root)
-    assert spark.read.parquet(paths.bronze).count() == 1
-    assert spark.read.parquet(paths.silver).count() == 1
+    assert read_bronze(spark, root).count() == 1
+    silver = read_silver(spark, root)
+    assert silver.count() == 1 and silver.schema["flow_start"].dataType.simpleString() == "timestamp"
 
 
 def test_refresh_on_header_only_input_gives_typed_empty_tables(spark, tmp_path):
