@@ -15,6 +15,6 @@ def test_refresh_then_resume(spark, tmp_path):
     lines = f"{data_dir('sf0.001')}/flow_export_lines.parquet"
     root = str(tmp_path / "out")
     assert main(["refresh", lines, root]) == 0
-    first = sorted(read_gold(spark, root, "traffic_by_label").collect())
+    first = sorted(read_gold(spark, root, "traffic_by_label").collect(), key=repr)
     assert main(["refresh", lines, root, "--resume"]) == 0
-    assert sorted(read_gold(spark, root, "traffic_by_label").collect()) == first
+    assert sorted(read_gold(spark, root, "traffic_by_label").collect(), key=repr) == first
