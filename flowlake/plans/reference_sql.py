@@ -4,7 +4,9 @@ Each statement states what its query returns, over the input tables
 registered as views under their own names (flow_records, capture_files, ...).
 They are slow, single-machine restatements used only to test the Spark jobs
 on small data. Timestamps are returned as naive UTC values; rounding half up
-is spelled out with integer arithmetic so both engines agree on ties.
+is spelled out with integer arithmetic so both engines agree on ties (the last
+division to a double is exact while the scaled integer stays below 2^53, far
+beyond the rates and mean durations of flow data).
 """
 
 from __future__ import annotations
