@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from conftest import data_dir
+from data_paths import data_dir
 from flowlake.operators import breakdowns, clean, graph, models, sketches
 
 

@@ -161,7 +161,7 @@ def test_string_duration_is_rejected_by_name(spark):
 
 
 def test_silver_laws(spark):
-    from conftest import data_dir
+    from data_paths import data_dir
     flows = spark.read.parquet(f"{data_dir('odd')}/flow_records.parquet")
     silver = clean.silver_from_flows(flows)
     doubles = [f.name for f in silver.schema.fields if f.dataType.simpleString() == "double"]

@@ -1,6 +1,6 @@
 """The command-line launcher."""
 
-from conftest import data_dir
+from data_paths import data_dir
 from flowlake.__main__ import main
 from flowlake.plans.refresh import read_gold
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, spark_rows
-from conftest import data_dir
+from data_paths import data_dir
 from flowlake.operators import corrections, reports
 from flowlake.plans import layer_jobs
 from flowlake.plans.refresh import LayerPaths, read_bronze, read_silver, refresh

@@ -7,7 +7,7 @@ import inspect
 import pytest
 
 from compare import plan_text
-from conftest import data_dir
+from data_paths import data_dir
 from flowlake.plans import views
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")

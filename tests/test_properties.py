@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from compare import assert_same, spark_rows
-from conftest import data_dir
+from data_paths import data_dir
 from flowlake.functions.columns import mean_half_up, ratio_half_up
 from flowlake.operators import clean, reports
 
