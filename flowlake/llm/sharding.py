@@ -58,20 +58,25 @@ def propagate(rows: DataFrame, shards: int, rounds: int) -> DataFrame:
         # Both sides are plain tables here, so adaptive execution can split a link that holds many rows.
         wish = now.drop("group").join(asked, "link", "left").withColumns({
             "wanted": F.coalesce("wanted", "shard"), "group": F.coalesce("group", F.lit(1).cast("long"))}).checkpoint()
-        counts = wish.where("group > 1").groupBy("shard", "wanted").agg(
-            F.count(F.lit(1)).alias("n")).collect()  # at most shards x shards
-        moves = {(r.shard, r.wanted): r.n for r in counts if r.shard != r.wanted}
-        load: dict[int, int] = {}
+        heavy = F.col("group") * 4 > capacity
+        counts = wish.where("group > 1").groupBy("shard", "wanted", heavy.alias("heavy")).agg(
+            F.count(F.lit(1)).alias("n")).collect()  # at most 2 x shards x shards
+        load = dict.fromkeys(range(shards), 0)
         for r in counts:
-            load[r.shard] = load.get(r.shard, 0) + r.n
-        share = {a * shards + b: p for (a, b), p in _quotas(moves, load, capacity).items()}
-        # A group moves as one, unless it would fill much of a shard.
-        unit = F.when(F.col("group") * 4 > capacity, F.xxhash64("doc_id", F.lit(turn))).otherwise(
-            F.xxhash64("link", F.lit(turn)))
-        allowed = _choose(share, F.col("shard") * shards + F.col("wanted"), F.lit(0.0))
+            load[r.shard] += r.n
+        share = {}
+        for kind in (False, True):  # groups that fill much of a shard get the room that the others leave
+            moves = {(r.shard, r.wanted): r.n for r in counts if r.shard != r.wanted and r.heavy == kind}
+            for (a, b), part in _quotas(moves, load, capacity).items():
+                share[(kind * shards + a) * shards + b] = part
+                load[a] -= int(moves[a, b] * part)
+                load[b] += int(moves[a, b] * part)
+        # A group moves as one, unless it fills much of a shard.
+        unit = F.when(heavy, F.xxhash64("doc_id", F.lit(turn))).otherwise(F.xxhash64("link", F.lit(turn)))
+        allowed = _choose(share, (heavy.cast("int") * shards + F.col("shard")) * shards + F.col("wanted"), F.lit(0.0))
         now = wish.withColumn("shard", F.when(F.pmod(unit, F.lit(SHARES)) < allowed * SHARES, F.col("wanted")).otherwise(
             F.col("shard"))).drop("wanted")
-        if not moves:
+        if not share:
             break
     return now.checkpoint()
 
