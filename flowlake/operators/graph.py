@@ -51,7 +51,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(hubs).where(F.col("x") != F.col("y")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 
     `edges` has columns x and y of one orderable type. Alternates the
@@ -66,14 +66,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     e = edges.where(F.col("x") != F.col("y")).select(
         F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct().checkpoint()
     last = _checksum(e)
-    for _ in range(max_rounds):
+    while True:
         e = _materialize(_small_star(_large_star(e)))
         now = _checksum(e)
         if now == last:
             break
         last = now
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = e.groupBy("x").agg(F.min("y").alias("_p"))
     labelled = nodes.join(parent, nodes["node"] == parent["x"], "left").select(
         "node", F.least(F.col("node"), F.coalesce(F.col("_p"), F.col("node"))).alias("component"))
@@ -136,6 +134,8 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-5
         ranks = new.drop("_old")
         if change is None or change <= tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
     trans.unpersist()
     return ranks.select("node", "rank")
 

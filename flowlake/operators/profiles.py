@@ -32,7 +32,7 @@ def null_profile(df: DataFrame) -> DataFrame:
         *[F.count_if(col(c).isNull()).alias(f"c{i}_nulls") for i, c in enumerate(names)],
     )
     for i in range(len(names)):
-        agg = agg.withColumn(f"c{i}_null_share", F.col(f"c{i}_nulls") / F.col("_n"))
+        agg = agg.withColumn(f"c{i}_null_share", F.try_divide(F.col(f"c{i}_nulls"), F.col("_n")))
     return _rows_per_column(agg, names, {"nulls": "bigint", "null_share": "double"})
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowlake.functions.columns import attack_filter, is_attack
 
 
-def approx_distinct_sources_per_port(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_sources_per_port(flows: DataFrame, rsd: float = 0.03) -> DataFrame:
     """Per (dst_port, is_attack): estimated distinct sources (HyperLogLog++, relative s.d. `rsd`) and exact flows."""
     return flows.groupBy("dst_port", is_attack(F.col("label")).alias("is_attack")).agg(
         F.approx_count_distinct("src_ip", rsd).alias("sources"), F.count(F.lit(1)).alias("flows"))
@@ -46,8 +46,13 @@ def heavy_hitter_sources(flows: DataFrame, share: float = 0.01, max_items: int =
 
 
 def sampled_traffic_by_label(flows: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Per label in a Bernoulli row sample: sampled rows and scaled flow and forward-packet totals."""
-    sample = flows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Per label in a Bernoulli row sample: sampled rows and scaled flow and forward-packet totals.
+
+    `flows` is a Parquet scan. Whether a row is kept follows from the seed and
+    the row's place in its file, so the sample does not depend on how files are split.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    sample = flows.where(F.pmod(place, F.lit(1_000_000)) < F.lit(round(fraction * 1_000_000)))
     return sample.groupBy("label").agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         (F.count(F.lit(1)) / F.lit(fraction)).alias("est_flows"),

@@ -14,12 +14,13 @@ from pyspark.sql import types as T
 
 from flowlake.functions.columns import utc_date
 from flowlake.operators import clean, corrections, models
+from flowlake.operators.reports import require_report_columns
 from flowlake.plans import inputs
 from flowlake.plans.refresh import LayerPaths, build_gold, gold_row_counts, input_fingerprint, refresh, write_committed
 from flowlake.schema import BRONZE_SCHEMA
 from flowlake.sources import export_lines as lines_src
 from flowlake.sources.layers import committed_layer, read_layer, write_layer
-from flowlake.storage import fresh_dir, table_path
+from flowlake.storage import fresh_dir, if_written, table_path
 
 
 def _root(spark: SparkSession, out_root: str | None, purpose: str) -> str:
@@ -31,13 +32,14 @@ def bronze_ingest(spark: SparkSession, data_dir: str, out_root: str | None = Non
     paths = LayerPaths(_root(spark, out_root, "bronze"))
     lines = inputs.export_lines(spark, data_dir)
     bronze = lines_src.bronze_from_export_lines(lines)
-    write_committed(spark, paths.root, "bronze", bronze, paths.bronze, input_fingerprint(lines), fmt)
+    write_committed(spark, paths.root, "bronze", bronze, paths.bronze,
+                    input_fingerprint(spark, table_path(data_dir, "flow_export_lines")), fmt)
     return committed_layer(spark, paths.root, "bronze", paths.bronze)
 
 
 def _write_bronze_from_flows(spark: SparkSession, data_dir: str, paths: LayerPaths, fmt: str) -> str:
     flows = inputs.flows(spark, data_dir)
-    fp = input_fingerprint(flows)
+    fp = input_fingerprint(spark, table_path(data_dir, "flow_records"))
     write_committed(spark, paths.root, "bronze", clean.to_bronze(flows), paths.bronze, fp, fmt)
     return fp
 
@@ -56,12 +58,13 @@ def gold_reports(spark: SparkSession, data_dir: str, out_root: str | None = None
 
     Returns table_name and rows for each gold table as stored.
     """
+    require_report_columns(inputs.flows(spark, data_dir))  # before the first write
     paths = LayerPaths(_root(spark, out_root, "gold"))
     fp = _write_bronze_from_flows(spark, data_dir, paths, fmt)
     bronze = committed_layer(spark, paths.root, "bronze", paths.bronze)
     write_committed(spark, paths.root, "silver", clean.clean_to_silver(bronze), paths.silver, fp, fmt)
     build_gold(spark, paths, fp, fmt)
-    return gold_row_counts(spark, paths, fmt)
+    return gold_row_counts(spark, paths.root)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_root: str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -117,10 +120,7 @@ def ingest_announced_files(spark: SparkSession, announcements: DataFrame, flows:
     bronze_path, log_path = f"{root}/bronze", f"{root}/ingest_log"
     first = announcements.where(F.col("file_format") == "parquet").groupBy("file_id").agg(
         F.min("delivered_at").alias("first_delivered"))
-    try:
-        done = spark.read.parquet(log_path).select("file_id")
-    except Exception:  # no log yet: nothing ingested
-        done = None
+    done = if_written(lambda: spark.read.parquet(log_path).select("file_id"))
     new = first if done is None else first.join(done, "file_id", "left_anti")
     new = new.checkpoint()  # fixes the set of files this run ingests
     rows = clean.drop_columns(flows).join(new.select("file_id"), "file_id", "left_semi")
@@ -144,17 +144,12 @@ def read_incremental_bronze(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Write malformed CSV lines with reasons to a quarantine table and good lines to bronze; return the quarantine.
 
-    Lines are checked once and persisted while both tables are written.
+    Each table is written from its own pass over the lines, so nothing is held in between.
     """
     root = _root(spark, out_root, "quarantine")
-    checked = lines_src.line_problems(inputs.export_lines(spark, data_dir)).persist()
-    try:
-        write_layer(checked.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason"),
-                    f"{root}/quarantine")
-        write_layer(checked.where(F.col("reason").isNull()).select(*lines_src.typed_columns(keep_ids=False)),
-                    f"{root}/bronze")
-    finally:
-        checked.unpersist()
+    lines = inputs.export_lines(spark, data_dir)
+    write_layer(lines_src.quarantined_lines(lines), f"{root}/quarantine")
+    write_layer(lines_src.good_bronze_lines(lines), f"{root}/bronze")
     return spark.read.parquet(f"{root}/quarantine")
 
 
@@ -182,10 +177,8 @@ def merge_corrections_into_table(spark: SparkSession, table_root: str, new_corre
 
 
 def _versions(spark: SparkSession, table_root: str) -> list[int]:
-    try:
-        return sorted(r.version for r in spark.read.parquet(f"{table_root}/_versions").collect())
-    except Exception:  # no version yet
-        return []
+    rows = if_written(lambda: spark.read.parquet(f"{table_root}/_versions").collect())
+    return sorted(r.version for r in rows or [])
 
 
 def apply_label_corrections(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -211,11 +204,11 @@ def attack_classifier_train(spark: SparkSession, data_dir: str, out_root: str |
 def attack_classifier_score(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Score every flow row with the saved classifier (training it first when none is saved there)."""
     root = _root(spark, out_root, "classifier")
-    try:
-        model, meta = models.load_classifier(spark, root)
-    except Exception:  # no model saved under root yet
+    saved = if_written(lambda: models.load_classifier(spark, root))
+    if saved is None:
         attack_classifier_train(spark, data_dir, root)
-        model, meta = models.load_classifier(spark, root)
+        saved = models.load_classifier(spark, root)
+    model, meta = saved
     scores = models.score_flows(inputs.flows(spark, data_dir), model, meta["means"])
     write_layer(scores, f"{root}/scores")
     return spark.read.parquet(f"{root}/scores")

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from flowlake.operators.clean import clean_to_silver
 from flowlake.operators.reports import GOLD_TABLES, combined_report_aggregate, gold_report_tables, require_report_columns
 from flowlake.schema import DEFAULT_ROLES, ColumnRoles
-from flowlake.sources.csv_files import bronze_from_csv_files, read_csv_text
+from flowlake.sources.csv_files import bronze_from_csv_files
 from flowlake.sources.export_lines import bronze_from_export_lines
-from flowlake.sources.layers import Commit, committed_layer, mark_writing, read_commit, read_layer, write_commit, write_layer
+from flowlake.sources.layers import Commit, committed_layer, mark_writing, read_commit, write_commit, write_layer
 
 # Called as on_step(stage, step) at each point where a refresh could be stopped;
 # step is "start", "written" or "committed".
@@ -48,20 +48,16 @@ class LayerPaths:
         return f"{self.root.rstrip('/')}/gold/{table}"
 
 
-def input_fingerprint(df: DataFrame) -> str:
-    """Fingerprint of the files behind a file-scan DataFrame: path, size and modification time.
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Fingerprint of the files under a path: names, sizes and modification times.
 
-    One row per file, not per record: the file list comes from the scan, and
-    sizes and times from the binary-file source, which reads no file content
-    when the content column is not selected.
+    One row per file, not per record, and aggregated by Spark: the binary-file
+    source reads no content when the content column is not selected.
     """
-    files = sorted(df.inputFiles())
-    if not files:
-        return "0:0"
-    meta = df.sparkSession.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+    meta = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
     row = meta.agg(F.count(F.lit(1)).alias("n"),
                    F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h")).first()
-    return f"{row.n}:{row.h}"
+    return f"{row.n}:{row.h or 0}"
 
 
 def _derived(fingerprint: str, stage: str) -> str:
@@ -160,10 +156,10 @@ def read_gold(spark: SparkSession, root: str, table: str) -> DataFrame:
     return committed_layer(spark, root, gold_layer(table), LayerPaths(root).gold(table))
 
 
-def gold_row_counts(spark: SparkSession, paths: LayerPaths, fmt: str = "parquet") -> DataFrame:
+def gold_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row per gold table: table_name and the rows it holds as stored."""
     parts = [
-        read_layer(spark, paths.gold(name), fmt=fmt).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+        read_gold(spark, root, name).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
         .select(F.lit(name).alias("table_name"), "rows")
         for name in GOLD_TABLES
     ]
@@ -185,21 +181,19 @@ def refresh(spark: SparkSession, source_path: str, root: str, fmt: str = "parque
     (file_id, line_no, line) with a header per file, or "csv", CSV files
     sharing one header layout. With reuse=False every layer is rebuilt and
     replaced. With reuse=True (a restart after a stop) a layer is skipped when
-    its commit is complete and was built from the same input. Each stage is
+    its commit is complete and was built from the same input with the same settings. Each stage is
     retried up to `retries` times.
     """
     if source not in SOURCES:
         raise ValueError(f"unknown source {source!r}; use one of {SOURCES}")
     paths = LayerPaths(root)
     if source == "csv":
-        scanned = read_csv_text(spark, source_path)
         bronze = bronze_from_csv_files(spark, source_path)
     else:
-        scanned = spark.read.parquet(source_path)
-        bronze = bronze_from_export_lines(scanned)
+        bronze = bronze_from_export_lines(spark.read.parquet(source_path))
     require_report_columns(bronze, roles)
-    origin = input_fingerprint(scanned)
-    fp = {s: _derived(origin, s) for s in ("bronze", "silver", "gold")}
+    origin = f"{input_fingerprint(spark, source_path)} as {fmt}"
+    fp = {"bronze": _derived(origin, "bronze"), "silver": _derived(origin, "silver"), "gold": _derived(f"{origin} {roles}", "gold")}
     stages = [
         ("bronze", lambda: build_bronze(spark, bronze, paths, fp["bronze"], fmt, on_step)),
         ("silver", lambda: build_silver(spark, paths, fp["silver"], fmt, on_step)),
@@ -211,4 +205,4 @@ def refresh(spark: SparkSession, source_path: str, root: str, fmt: str = "parque
             continue
         rebuilt = True  # every later layer depends on this one
         _run_stage(name, action, retries, on_step)
-    return gold_row_counts(spark, paths, fmt)
+    return gold_row_counts(spark, root)

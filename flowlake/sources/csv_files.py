@@ -65,9 +65,30 @@ def export_schema() -> T.StructType:
     return T.StructType([T.StructField(h, type_names[column_type(c)], True) for h, c in EXPORT_HEADER])
 
 
+def infer_text_columns(text: DataFrame, names: list[str]) -> DataFrame:
+    """Type text columns by all their values, in one pass: bigint, double or string, the first that fits."""
+    if not names:
+        return text
+    fits = lambda c, ok: F.coalesce(F.bool_and(F.when(c.isNotNull(), ok)), F.lit(False))
+    found = text.agg(*[F.struct(
+        fits(col(n), P.is_integer_text(col(n)) & col(n).try_cast("bigint").isNotNull()).alias("bigint"),
+        fits(col(n), P.parse_field(col(n), "double").isNotNull()).alias("double")).alias(str(k)) for k, n in enumerate(names)]).first()
+    kinds = {n: "bigint" if found[k].bigint else "double" if found[k].double else "string" for k, n in enumerate(names)}
+    return text.select(*[P.parse_field(col(c), kinds[c]).alias(c) if c in kinds else col(c) for c in text.columns])
+
+
 def bronze_from_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Typed bronze rows from CSV export files: flow column names, export index and flow id left out."""
-    typed = read_csv_typed(spark, path, export_schema())
+    """Typed bronze rows from CSV export files, export index and flow id left out.
+
+    Documented columns get their flow names and types. Any other column follows
+    under its own name, typed by all its values, so that cleaning treats it like
+    the rest and rows that differ only there stay apart.
+    """
     names = dict(EXPORT_HEADER)
-    renamed = typed.select(*[col(h).alias(names[h]) for h, _ in EXPORT_HEADER])
-    return renamed.select(*[n for n, _ in BRONZE_COLUMNS])
+    text = read_csv_text(spark, path)
+    more = [c for c in text.columns if c not in names]
+    typed = infer_text_columns(text, more)
+    kinds = {f.name: f.dataType for f in export_schema()}
+    known = {names[h]: (P.parse_field(col(h), kinds[h].simpleString()) if h in text.columns else F.lit(None)).cast(kinds[h])
+             for h, _ in EXPORT_HEADER}
+    return typed.select(*[known[n].alias(n) for n, _ in BRONZE_COLUMNS], *[col(c) for c in more])

@@ -19,7 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowlake.storage import if_written
+
 FORMATS = ("parquet", "json")
+# JSON keeps milliseconds only, unless told otherwise.
+_OPTIONS: dict[str, dict[str, str]] = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
 
 
 def write_layer(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
@@ -31,7 +35,9 @@ def write_layer(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown layer format {fmt!r}; use one of {FORMATS}")
-    writer = df.write.mode(mode).format(fmt)
+    if partition_by:  # rows of a partition meet in a few tasks, so that each date or file is not written by all of them
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    writer = df.write.mode(mode).format(fmt).options(**_OPTIONS[fmt])
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if replace_partitions_only:
@@ -42,7 +48,7 @@ def write_layer(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
 def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = None,
                fmt: str = "parquet") -> DataFrame:
     """Read a layer; with a schema, columns come back in that order and with those types."""
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).options(**_OPTIONS[fmt])
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.load(path)
@@ -83,9 +89,8 @@ def write_commit(spark: SparkSession, root: str, commit: Commit, parts: list[Com
 
 def read_commit(spark: SparkSession, root: str, layer: str) -> Commit | None:
     """The record of a layer (or of one of its parts), or None when there is none."""
-    try:
-        rows = spark.read.schema(_RECORD_SCHEMA).json(commit_path(root, layer)).collect()
-    except Exception:  # no record written yet
+    rows = if_written(lambda: spark.read.schema(_RECORD_SCHEMA).json(commit_path(root, layer)).collect())
+    if rows is None:
         return None
     group = [r for r in rows if r.layer == _group(layer)]
     match = [r for r in rows if r.layer == layer]

@@ -8,9 +8,14 @@ directory itself.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+Found = TypeVar("Found")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory; raises when none is configured."""
@@ -22,6 +27,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def if_written(read: Callable[[], Found]) -> Found | None:
+    """What `read` returns, or None if its path does not exist yet; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the checkpoint directory, unique to this call."""
     return f"{checkpoint_root(spark)}/flowlake-{purpose}-{uuid.uuid4().hex}"

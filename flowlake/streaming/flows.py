@@ -5,13 +5,11 @@ source reads one file per micro-batch (maxFilesPerTrigger=1) in arrival
 order, and the streaming checkpoint records which files were processed, so a
 restart neither loses nor repeats a file.
 
-Running totals use Spark's streaming aggregation. The windowed count and the
-deduplication need a watermark that, before batch k, is the largest event time
-of batches 1..k-1 minus the delay; Spark's built-in operators drop late rows
-against the watermark of one batch earlier. These two therefore keep their own
-small state (the max event time, open windows, recently seen rows) in tables
-versioned by batch id, written from foreachBatch. A replayed batch reads the
-previous version and rewrites its own, so replays are idempotent.
+Running totals, windowed counts and deduplication keep their state in Spark's
+state store. Late rows are judged by the watermark that stands before their
+batch. Spark does that only while chains of stateful operators are off
+(CHAINED_STATE); otherwise it applies the watermark of one batch earlier. The
+two jobs with a watermark check that setting and leave it to the caller.
 """
 
 from __future__ import annotations
@@ -20,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlake.functions.columns import attack_filter, count_where, is_attack, utc_minute
+from flowlake.functions.columns import attack_filter, count_where, is_attack
 from flowlake.schema import BRONZE_COLUMNS, FLOW_SCHEMA
 from flowlake.sources.export_lines import bronze_from_export_lines
 from flowlake.sources.layers import write_layer
+from flowlake.storage import if_written
 
 LINES_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType(), True),
@@ -32,10 +31,21 @@ LINES_SCHEMA = T.StructType([
 ])
 
 
+CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
+def _require_prompt_watermark(spark: SparkSession) -> None:
+    if spark.conf.get(CHAINED_STATE, "true").lower() != "false":
+        raise ValueError(f"set {CHAINED_STATE} to false: else rows are dropped as late one batch too late")
+
+
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType = FLOW_SCHEMA,
                 files_per_batch: int = 1) -> DataFrame:
-    """A stream of the parquet files landing in landing_dir, `files_per_batch` files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """A stream of the parquet files landing in landing_dir, `files_per_batch` files per micro-batch.
+
+    Exports can land days late, so no file is too old to be read.
+    """
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
             .option("recursiveFileLookup", "true").parquet(landing_dir))
 
 
@@ -120,66 +130,35 @@ def stream_top_sources(spark: SparkSession, landing_dir: str, checkpoint: str, o
 WINDOW_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType(), True),
                               T.StructField("attack_flows", T.LongType(), True),
                               T.StructField("flows", T.LongType(), True)])
-# The largest event time seen so far, in epoch microseconds.
-MAX_SCHEMA = T.StructType([T.StructField("max_event", T.LongType(), True)])
-
-
-def _max_event(spark: SparkSession, root: str, batch_id: int):
-    if batch_id < 0:
-        return None
-    return _read_version(spark, root, "max_event", batch_id, MAX_SCHEMA).first()[0]
 
 
 def stream_windowed_attacks(spark: SparkSession, landing_dir: str, checkpoint: str, out_dir: str,
                             delay_seconds: int = 600) -> DataFrame:
     """Attack and total flows per one-minute event-time window, dropping rows later than the watermark.
 
-    Before batch k the watermark is the largest flow_start of batches 1..k-1
-    minus the delay. A row whose window ends at or before it is dropped. Open
-    windows are kept as state; a window is appended to the output once, when
-    the watermark passes its end, and windows still open when the input is
-    exhausted are appended then. Returns every window.
+    The watermark is the largest flow_start of earlier batches minus the delay; a
+    row whose window ends at or before it is dropped. Each batch stores the
+    windows that it changed. Returns every window once, also those still open.
     """
-    def step(batch: DataFrame, batch_id: int) -> None:
-        # The batch and the merged windows are persisted while in use; both can be
-        # recomputed from files already written, so a lost executor costs a recompute.
-        batch = batch.select("flow_start", "label").persist()
-        last_max = _max_event(spark, out_dir, batch_id - 1)
-        new_max = batch.agg(F.max(F.unix_micros(F.col("flow_start")))).first()[0]
-        if last_max is not None and (new_max is None or new_max < last_max):
-            new_max = last_max
-        rows = batch.withColumn("window_start", utc_minute(F.col("flow_start")))
-        if last_max is not None:
-            watermark = F.lit(last_max - delay_seconds * 1_000_000)
-            rows = rows.where(F.unix_micros(F.col("window_start")) + F.lit(60_000_000) > watermark)
-        fresh = rows.groupBy("window_start").agg(
-            count_where(is_attack(F.col("label"))).alias("attack_flows"), F.count(F.lit(1)).alias("flows"))
-        open_prev = _read_version(spark, out_dir, "open", batch_id - 1, WINDOW_SCHEMA)
-        merged = open_prev.unionByName(fresh).groupBy("window_start").agg(
-            F.sum("attack_flows").cast("bigint").alias("attack_flows"),
-            F.sum("flows").cast("bigint").alias("flows")).persist()
-        try:
-            if new_max is not None:
-                cutoff = F.lit(new_max - delay_seconds * 1_000_000)
-                is_final = F.unix_micros(F.col("window_start")) + F.lit(60_000_000) <= cutoff
-            else:
-                is_final = F.lit(False)
-            write_layer(merged.where(is_final), _version(out_dir, "final", batch_id))
-            write_layer(merged.where(~is_final), _version(out_dir, "open", batch_id))
-            write_layer(spark.createDataFrame([(new_max,)], MAX_SCHEMA), _version(out_dir, "max_event", batch_id))
-        finally:
-            merged.unpersist()
-            batch.unpersist()
-
-    _run(file_stream(spark, landing_dir).writeStream.foreachBatch(step), checkpoint)
-    return finished_windows(spark, out_dir)
-
-
-def finished_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All windows: those emitted as final, plus those still open once the input is exhausted."""
-    final = spark.read.schema(WINDOW_SCHEMA).parquet(f"{out_dir}/final").select(*WINDOW_SCHEMA.fieldNames())
-    still_open = latest_version(spark, out_dir, "open").select(*[f.name for f in WINDOW_SCHEMA.fields])
-    return final.unionByName(still_open)
+    _require_prompt_watermark(spark)
+    stream = file_stream(spark, landing_dir).select("flow_start", "label")
+    counts = stream.withWatermark("flow_start", f"{delay_seconds} seconds").groupBy(F.window("flow_start", "1 minute")).agg(
+        count_where(is_attack(F.col("label"))).alias("attack_flows"), F.count(F.lit(1)).alias("flows"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_layer(batch.select(F.col("window.start").alias("window_start"), "attack_flows", "flows"),
+                    _version(out_dir, "windows", batch_id))
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    return current_windows(spark, out_dir)
+
+
+def current_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All windows with their latest counts."""
+    stored = spark.read.schema(T.StructType([*WINDOW_SCHEMA.fields, T.StructField("batch", T.LongType())])).parquet(
+        f"{out_dir}/windows")
+    latest = stored.groupBy("window_start").agg(F.max(F.struct("batch", "attack_flows", "flows")).alias("last"))
+    return latest.select("window_start", "last.attack_flows", "last.flows")
 
 
 # Deduplication within a watermark -------------------------------------------------------
@@ -199,37 +178,19 @@ def stream_dedupe_flows(spark: SparkSession, landing_dir: str, checkpoint: str,
                         delay_seconds: int = 3600) -> DataFrame:
     """Append each new distinct bronze row once, dropping rows older than the watermark.
 
-    Before batch k the watermark is the largest flow_start of batches 1..k-1
-    minus the delay; rows starting before it are dropped. The state holds the
-    distinct rows seen that are not older than the watermark: an older row can
-    never be matched again, because its copies would be dropped as late.
+    The watermark is the largest flow_start of earlier batches minus the delay;
+    rows starting before it are dropped. Flows start at whole seconds, and Spark
+    also drops rows at the watermark itself, so the delay has a millisecond more.
     """
-    schema = T.StructType([f for f in FLOW_SCHEMA.fields if f.name in _BRONZE_NAMES])
+    _require_prompt_watermark(spark)
+    rows = _canonical_doubles(file_stream(spark, landing_dir))
+    new = rows.withWatermark("flow_start", f"{delay_seconds * 1000 + 1} milliseconds").dropDuplicates()
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        rows = _canonical_doubles(batch).persist()
-        last_max = _max_event(spark, out_dir, batch_id - 1)
-        new_max = rows.agg(F.max(F.unix_micros(F.col("flow_start")))).first()[0]
-        if last_max is not None and (new_max is None or new_max < last_max):
-            new_max = last_max
-        kept_rows = rows
-        if last_max is not None:
-            kept_rows = rows.where(
-                F.unix_micros(F.col("flow_start")) >= F.lit(last_max - delay_seconds * 1_000_000))
-        seen = _read_version(spark, out_dir, "seen", batch_id - 1, schema)
-        new = kept_rows.distinct().subtract(seen).persist()
-        try:
-            write_layer(new, _version(out_dir, "rows", batch_id))
-            kept = seen.unionByName(new)
-            if new_max is not None:
-                kept = kept.where(F.unix_micros(F.col("flow_start")) >= F.lit(new_max - delay_seconds * 1_000_000))
-            write_layer(kept, _version(out_dir, "seen", batch_id))
-            write_layer(spark.createDataFrame([(new_max,)], MAX_SCHEMA), _version(out_dir, "max_event", batch_id))
-        finally:
-            new.unpersist()
-            rows.unpersist()
-
-    _run(file_stream(spark, landing_dir).writeStream.foreachBatch(step), checkpoint)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_layer(batch, _version(out_dir, "rows", batch_id))
+
+    _run(new.writeStream.outputMode("append").foreachBatch(append), checkpoint)
+    schema = T.StructType([f for f in FLOW_SCHEMA.fields if f.name in _BRONZE_NAMES])
     return spark.read.schema(schema).parquet(f"{out_dir}/rows").select(*_BRONZE_NAMES)
 
 
@@ -248,10 +209,8 @@ def stream_csv_ingest(spark: SparkSession, landing_dir: str, checkpoint: str, ou
     log_path = f"{out_dir}/ingest_log"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        try:
-            done = spark.read.schema(log_schema).parquet(log_path).where(F.col("batch") < batch_id)
-        except Exception:  # no log yet
-            done = spark.createDataFrame([], log_schema)
+        log = if_written(lambda: spark.read.schema(log_schema).parquet(log_path))
+        done = spark.createDataFrame([], log_schema) if log is None else log.where(F.col("batch") < batch_id)
         lines = batch.join(done.select("file_id"), "file_id", "left_anti")
         write_layer(bronze_from_export_lines(lines, keep_file_id=True), f"{out_dir}/bronze", "parquet",
                     partition_by=["file_id"], replace_partitions_only=True)
@@ -270,7 +229,7 @@ def read_stream_bronze(spark: SparkSession, out_dir: str) -> DataFrame:
 
 __all__ = [
     "file_stream",
-    "finished_windows",
+    "current_windows",
     "stream_csv_ingest",
     "stream_dedupe_flows",
     "stream_label_totals",

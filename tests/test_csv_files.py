@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, spark_rows
+from flowlake.plans.refresh import read_silver, refresh
 from flowlake.plans.refresh import LayerPaths, read_gold, refresh
 from flowlake.sources import csv_files as C
 
@@ -80,3 +81,16 @@ def test_bronze_maps_columns_by_header_name(spark, tmp_path):
     assert "row_idx" not in a.columns and "flow_id" not in a.columns
     b = C.bronze_from_csv_files(spark, _file(tmp_path, "b", "Src IP,Label\n10.1.1.1,ddos\n"))
     assert spark_rows(b.select("src_ip", "label", "dst_port")) == [("10.1.1.1", "ddos", None)]
+
+
+def test_undocumented_columns_keep_flows_apart(spark, tmp_path):
+    # Made-up exports: the flows differ only in a column that the documented header lacks.
+    text = "Src IP,Label,Idle Mean,Note\n10.1.1.1,ddos,1.5,a\n10.1.1.1,ddos,Infinity,a\n10.1.1.1,ddos,1.5,a\n10.1.1.1,ddos,7,a\n"
+    folder = tmp_path / "with a space"
+    folder.mkdir()
+    path = _file(folder, "a", text)
+    bronze = C.bronze_from_csv_files(spark, path)
+    assert dict(bronze.dtypes)["Idle Mean"] == "double" and dict(bronze.dtypes)["Note"] == "string"
+    refresh(spark, path, str(tmp_path / "out"), source="csv")
+    silver = read_silver(spark, str(tmp_path / "out"))
+    assert sorted(r["Idle Mean"] for r in silver.collect()) == [1.5, 10 / 3, 7.0]
