@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlake.functions.columns import count_where, is_attack, is_benign, ratio_half_up, utc_date, utc_hour, utc_minute
+from flowlake.functions.columns import attack_filter, count_where, is_attack, is_benign, ratio_half_up, utc_date, utc_hour, utc_minute
 
 
 def first_last_seen(flows: DataFrame) -> DataFrame:
@@ -105,3 +105,36 @@ def daily_attack_summary(silver: DataFrame) -> DataFrame:
     return per.select("flow_date", "flows", "attack_flows",
                       ratio_half_up(F.col("attack_flows"), F.col("flows"), 4).alias("attack_share"),
                       "attack_sources", "attacked_ports")
+
+
+def attack_incidents(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Attack flows on each target grouped into incidents, split by pauses longer than the gap.
+
+    Returns dst_ip, incident_start, incident_end, attack_flows, attack_sources,
+    fwd_packets and peak_minute_flows. Flows within one slot as long as the gap
+    are never apart by more than it, so pauses are found between slots: a target
+    under constant attack has a few rows a day in its ordered window, whatever
+    its flows.
+    """
+    attacks = silver.where(attack_filter(F.col("label")))
+    parts = attacks.groupBy("dst_ip", "src_ip", utc_minute(F.col("flow_start")).alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("tot_fwd_pkts").alias("fwd"), F.min("flow_start").alias("first"),
+        F.max("flow_start").alias("last")).checkpoint()
+    slot = F.floor(F.unix_seconds("minute") / (gap_minutes * 60)).alias("slot")
+    minutes = parts.groupBy("dst_ip", "minute").agg(
+        F.sum("n").alias("n"), F.sum("fwd").alias("fwd"), F.min("first").alias("first"), F.max("last").alias("last"))
+    slots = minutes.groupBy("dst_ip", slot).agg(
+        F.sum("n").alias("n"), F.max("n").alias("peak"), F.sum("fwd").alias("fwd"), F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("dst_ip").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    starts = slots.withColumn("opens", F.when(pause.isNull() | (pause > gap_minutes * 60_000_000), F.col("first")))
+    slots = starts.withColumn("incident_start", F.last("opens", ignorenulls=True).over(in_order)).checkpoint()
+    sources = parts.where("src_ip IS NOT NULL").select("dst_ip", slot, "src_ip").distinct().join(
+        slots.select("dst_ip", "slot", "incident_start"), ["dst_ip", "slot"]).select("dst_ip", "incident_start", "src_ip").distinct()
+    sources = sources.groupBy("dst_ip", "incident_start").agg(F.count(F.lit(1)).alias("attack_sources"))
+    incidents = slots.groupBy("dst_ip", "incident_start").agg(
+        F.max("last").alias("incident_end"), F.sum("n").alias("attack_flows"), F.sum("fwd").alias("fwd_packets"),
+        F.max("peak").alias("peak_minute_flows"))
+    return incidents.join(sources, ["dst_ip", "incident_start"], "left").select(
+        "dst_ip", "incident_start", "incident_end", "attack_flows", F.coalesce("attack_sources", F.lit(0)).cast("bigint").alias("attack_sources"),
+        "fwd_packets", "peak_minute_flows")

@@ -14,12 +14,14 @@ from pyspark.sql import types as T
 
 from flowlake.functions.columns import utc_date
 from flowlake.operators import clean, corrections, models
-from flowlake.operators.reports import require_report_columns
+from flowlake.operators.enrichment import label_drift
+from flowlake.operators.reports import combined_report_aggregate, compare_reports, gold_report_tables, require_report_columns
 from flowlake.plans import inputs
-from flowlake.plans.refresh import LayerPaths, build_gold, gold_row_counts, input_fingerprint, refresh, write_committed
-from flowlake.schema import BRONZE_SCHEMA
+from flowlake.plans.refresh import (LayerPaths, build_gold, gold_row_counts, input_fingerprint, read_gold_rows, rebuild_gold,
+                                    refresh, refresh_layers, write_committed)
+from flowlake.schema import BRONZE_SCHEMA, ColumnRoles
 from flowlake.sources import export_lines as lines_src
-from flowlake.sources.layers import committed_layer, read_layer, write_layer
+from flowlake.sources.layers import committed_layer, read_commit, read_layer, write_layer
 from flowlake.storage import fresh_dir, if_written, table_path
 
 
@@ -73,6 +75,65 @@ def full_refresh(spark: SparkSession, data_dir: str, out_root: str | None = None
     return refresh(spark, table_path(data_dir, "flow_export_lines"), root, fmt=fmt, reuse=False)
 
 
+def _all_bronze(spark: SparkSession, data_dir: str, keep_file_id: bool = False) -> DataFrame:
+    """Bronze rows of every delivered flow, typed and CSV exports together."""
+    typed = inputs.flows(spark, data_dir)
+    typed = clean.drop_columns(typed) if keep_file_id else clean.to_bronze(typed)
+    return typed.unionByName(lines_src.bronze_from_export_lines(inputs.export_lines(spark, data_dir), keep_file_id))
+
+
+def mixed_refresh(spark: SparkSession, data_dir: str, out_root: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """One refresh over typed and CSV exports together; the rows of the four gold tables.
+
+    The means and the deduplication cover both kinds, so a flow that was
+    delivered in both formats counts once.
+    """
+    root = _root(spark, out_root, "mixed-refresh")
+    origin = " ".join(input_fingerprint(spark, table_path(data_dir, name)) for name in ("flow_records", "flow_export_lines"))
+    refresh_layers(spark, _all_bronze(spark, data_dir), origin, root, fmt)
+    return read_gold_rows(spark, root)
+
+
+def rebuild_reports(spark: SparkSession, data_dir: str, out_root: str | None = None, attack_label: str = "Benign") -> DataFrame:
+    """The gold reports for another attack label, rebuilt from stored silver; the rows of the four gold tables.
+
+    Without a stored silver layer under out_root, the refresh runs first.
+    """
+    root = _root(spark, out_root, "rebuilt-reports")
+    if read_commit(spark, root, "silver") is None:
+        gold_reports(spark, data_dir, root)
+    rebuild_gold(spark, root, ColumnRoles(attack_label=attack_label))
+    return read_gold_rows(spark, root)
+
+
+def report_changes(spark: SparkSession, data_dir: str, out_root: str | None = None, refresh_hour: int = 2) -> DataFrame:
+    """Entries of the gold reports that are new, gone or changed since the last nightly refresh.
+
+    The refresh runs at `refresh_hour` UTC. The reports of the files delivered by
+    the last one before the latest delivery are compared with those of all
+    announced files. Bronze is stored once, so that exports are parsed once.
+    """
+    path = _root(spark, out_root, "report-changes") + "/bronze"
+    first = inputs.capture_files(spark, data_dir).groupBy("file_id").agg(F.min("delivered_at").alias("delivered"))
+    day, shift = 86_400_000_000, refresh_hour * 3_600_000_000
+    latest = first.agg(F.unix_micros(F.max("delivered"))).first()[0] or 0
+    cutoff = (latest - 1 - shift) // day * day + shift  # the last refresh strictly before the latest delivery
+    known = first.select("file_id", (F.unix_micros("delivered") <= cutoff).alias("early"))
+    write_layer(_all_bronze(spark, data_dir, keep_file_id=True).join(known, "file_id").drop("file_id"), path)
+    stored = spark.read.parquet(path)
+
+    def reports(bronze: DataFrame) -> dict[str, DataFrame]:
+        return gold_report_tables(combined_report_aggregate(clean.clean_to_silver(bronze.drop("early"))).checkpoint())
+
+    return compare_reports(reports(stored.where("early")), reports(stored))
+
+
+def label_drift_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, capture day and label spelling: its share of flows, and the day before's."""
+    labels = _all_bronze(spark, data_dir, keep_file_id=True).select("file_id", "label")
+    return label_drift(labels, inputs.capture_files(spark, data_dir))
+
+
 def layer_roundtrip(spark: SparkSession, data_dir: str, out_root: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Write all flow records to a layer and read them back with the writer's schema."""
     path = _root(spark, out_root, "roundtrip") + "/flows"

@@ -204,6 +204,20 @@ SELECT src_ip, min(flow_start) AS session_start, max(flow_start) AS session_end,
        count(*) FILTER (WHERE label = 'ddos') AS attack_flows
 FROM numbered GROUP BY src_ip, sid"""
 
+ATTACK_INCIDENTS = SILVER + f"""
+, attacks AS (SELECT * FROM silver WHERE label = 'ddos'),
+  gaps AS (SELECT dst_ip, src_ip, flow_start, tot_fwd_pkts, row_number() OVER w AS nth,
+                  CASE WHEN lag(flow_start) OVER w IS NULL
+                         OR epoch_us(flow_start) - epoch_us(lag(flow_start) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new
+           FROM attacks WINDOW w AS (PARTITION BY dst_ip ORDER BY flow_start)),
+  numbered AS (SELECT *, sum(new) OVER (PARTITION BY dst_ip ORDER BY nth) AS incident FROM gaps),
+  peaks AS (SELECT dst_ip, incident, max(n) AS peak FROM (
+              SELECT dst_ip, incident, count(*) AS n FROM numbered GROUP BY dst_ip, incident, date_trunc('minute', flow_start))
+            GROUP BY dst_ip, incident)
+SELECT dst_ip, min(flow_start) AS incident_start, max(flow_start) AS incident_end, count(*) AS attack_flows,
+       count(DISTINCT src_ip) AS attack_sources, CAST(sum(tot_fwd_pkts) AS BIGINT) AS fwd_packets, any_value(peak) AS peak_minute_flows
+FROM numbered JOIN peaks USING (dst_ip, incident) GROUP BY dst_ip, incident"""
+
 BURST_SOURCES = f"""
 SELECT src_ip, {_MINUTE} AS minute_start, count(*) AS flows, count(*) FILTER (WHERE label = 'ddos') AS attack_flows,
        count(DISTINCT dst_ip) AS distinct_targets
@@ -338,6 +352,14 @@ UNION ALL SELECT 'traffic_by_label', count(DISTINCT coalesce(label, '<null>')) F
 UNION ALL SELECT 'attack_rate_by_port', least(20, count(DISTINCT coalesce(dst_port, -1))) FROM silver
 UNION ALL SELECT 'flow_duration_stats', count(DISTINCT coalesce(label, '<null>')) FROM silver"""
 
+_REBUILT = {"top_source_ips": TOP_SOURCE_IPS, "traffic_by_label": TRAFFIC_BY_LABEL, "attack_rate_by_port": ATTACK_RATE_BY_PORT,
+            "flow_duration_stats": FLOW_DURATION_STATS}
+# The four gold reports with Benign as the attack label.
+REBUILD_REPORTS = SILVER + """
+SELECT table_name, src_ip, label, dst_port, attack_count, total_flows, total_fwd_packets, total_bwd_packets, attack_flows,
+       attack_rate, mean_duration, min_duration, max_duration FROM (""" + " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS table_name, * FROM ({sql[len(SILVER):]})" for name, sql in _REBUILT.items()).replace("'ddos'", "'Benign'") + ")"
+
 MEASURE_TYPE_GUARD = """
 SELECT * FROM (VALUES ('label', 'label', 'string', true), ('src_ip', 'src_ip', 'string', true),
   ('dst_port', 'dst_port', 'int', true), ('tot_fwd_pkts', 'tot_fwd_pkts', 'int', true),
@@ -365,6 +387,7 @@ REFERENCE_SQL: dict[str, str] = {
     "flow_duration_stats": FLOW_DURATION_STATS,
     "silver_clean": SILVER_CLEAN,
     "gold_reports": GOLD_REPORTS,
+    "rebuild_reports": REBUILD_REPORTS,
     "drop_id_columns": DROP_ID_COLUMNS,
     "float_columns": FLOAT_COLUMNS,
     "null_non_finite": NULL_NON_FINITE,
@@ -389,6 +412,7 @@ REFERENCE_SQL: dict[str, str] = {
     "source_rank_per_port": SOURCE_RANK_PER_PORT,
     "first_last_seen": FIRST_LAST_SEEN,
     "source_sessions": SOURCE_SESSIONS,
+    "attack_incidents": ATTACK_INCIDENTS,
     "burst_sources": BURST_SOURCES,
     "port_scan_sources": PORT_SCAN_SOURCES,
     "attack_timeline": ATTACK_TIMELINE,

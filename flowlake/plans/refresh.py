@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.operators.clean import clean_to_silver
-from flowlake.operators.reports import GOLD_TABLES, combined_report_aggregate, gold_report_tables, require_report_columns
+from flowlake.operators.reports import GOLD_TABLES, combined_report_aggregate, gold_report_tables, gold_rows, require_report_columns
 from flowlake.schema import DEFAULT_ROLES, ColumnRoles
 from flowlake.sources.csv_files import bronze_from_csv_files
 from flowlake.sources.export_lines import bronze_from_export_lines
@@ -169,6 +169,11 @@ def gold_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def read_gold_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all four stored gold tables, as `gold_rows` puts them together."""
+    return gold_rows({name: read_gold(spark, root, name) for name in GOLD_TABLES})
+
+
 SOURCES = ("lines", "csv")
 
 
@@ -186,14 +191,21 @@ def refresh(spark: SparkSession, source_path: str, root: str, fmt: str = "parque
     """
     if source not in SOURCES:
         raise ValueError(f"unknown source {source!r}; use one of {SOURCES}")
-    paths = LayerPaths(root)
     if source == "csv":
         bronze = bronze_from_csv_files(spark, source_path)
     else:
         bronze = bronze_from_export_lines(spark.read.parquet(source_path))
+    return refresh_layers(spark, bronze, input_fingerprint(spark, source_path), root, fmt, reuse, retries, roles, on_step)
+
+
+def refresh_layers(spark: SparkSession, bronze: DataFrame, origin: str, root: str, fmt: str = "parquet", reuse: bool = False,
+                   retries: int = 2, roles: ColumnRoles = DEFAULT_ROLES, on_step: StepHook | None = None) -> DataFrame:
+    """The refresh from any bronze rows; `origin` is the fingerprint of the input that they come from."""
+    paths = LayerPaths(root)
     require_report_columns(bronze, roles)
-    origin = f"{input_fingerprint(spark, source_path)} as {fmt}"
-    fp = {"bronze": _derived(origin, "bronze"), "silver": _derived(origin, "silver"), "gold": _derived(f"{origin} {roles}", "gold")}
+    origin = f"{origin} as {fmt}"
+    silver_fp = _derived(origin, "silver")
+    fp = {"bronze": _derived(origin, "bronze"), "silver": silver_fp, "gold": _derived(f"{silver_fp} {roles}", "gold")}
     stages = [
         ("bronze", lambda: build_bronze(spark, bronze, paths, fp["bronze"], fmt, on_step)),
         ("silver", lambda: build_silver(spark, paths, fp["silver"], fmt, on_step)),
@@ -206,3 +218,16 @@ def refresh(spark: SparkSession, source_path: str, root: str, fmt: str = "parque
         rebuilt = True  # every later layer depends on this one
         _run_stage(name, action, retries, on_step)
     return gold_row_counts(spark, root)
+
+
+def rebuild_gold(spark: SparkSession, root: str, roles: ColumnRoles = DEFAULT_ROLES) -> DataFrame:
+    """Replace the four gold tables after a change of settings, from the stored silver alone; gold row counts.
+
+    Bronze and silver stay as they are. A later refresh that resumes with the
+    same input and settings finds these tables current.
+    """
+    silver = read_commit(spark, root, "silver")
+    if silver is None or not silver.complete:
+        raise FileNotFoundError(f"no complete silver layer under {root!r}")
+    build_gold(spark, LayerPaths(root), _derived(f"{silver.fingerprint} {roles}", "gold"), silver.fmt, roles)
+    return gold_row_counts(spark, root)

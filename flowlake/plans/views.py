@@ -184,6 +184,11 @@ def daily_attack_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_attack_summary(inputs.silver(spark, data_dir))
 
 
+def attack_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attacks on each target as incidents, with their length, sources, volume and peak."""
+    return activity.attack_incidents(inputs.silver(spark, data_dir))
+
+
 # Joins to reference lists and announcements ---------------------------------------------
 
 def blocklist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
