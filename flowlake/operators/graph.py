@@ -88,48 +88,52 @@ def attack_graph_components(silver: DataFrame) -> DataFrame:
 
 
 def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
-             max_iter: int = 200) -> DataFrame:
+             max_iter: int = 200, edges_per_part: int = 1_000_000) -> DataFrame:
     """PageRank of a directed graph with edge weights (columns src, dst, w).
 
     r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / out(u) + dangling mass / N), ranks
     summing to 1. Power iteration until no rank changes by more than `tol`
     relative to its value; the remaining error is then below about
     tol * d / (1 - d) relative (6e-5 by default). Returns node, rank.
+    The edges of a node with more than `edges_per_part` of them are dealt to
+    several tasks.
     """
     checkpoint_root(weighted_edges.sparkSession)
     spark = weighted_edges.sparkSession
     e = weighted_edges.groupBy("src", "dst").agg(F.sum("w").alias("w")).checkpoint()  # read by three branches
-    out_w = e.groupBy("src").agg(F.sum("w").alias("_out"))
+    out_w = e.groupBy("src").agg(
+        F.sum("w").alias("_out"), F.ceil(F.count(F.lit(1)) / edges_per_part).cast("int").alias("_parts"))
     # The transition table is hash-partitioned by source once and kept for every round:
     # each round's join to the ranks then reuses that partitioning instead of
     # shuffling all edges again. (A checkpoint would forget the partitioning.)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    trans = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).repartition(
-        parts, "src").persist()
+    trans = e.join(out_w, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), F.col("_parts")).cast("int").alias("part"), "dst",
+        (F.col("w") / F.col("_out")).alias("p")).repartition(parts, "src", "part").persist()
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    nodes = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce(F.col("_has_out"), F.lit(False)).alias("_has_out")).checkpoint()
+    nodes = nodes.join(out_w.select(F.col("src").alias("node"), "_parts"), "node", "left").checkpoint()  # null: no out-edges
     n = nodes.count()
     if n == 0:
         trans.unpersist()
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = nodes.select("node", "_has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = nodes.select("node", "_parts", F.lit(1.0 / n).alias("rank")).checkpoint()
     base = (1.0 - damping) / n
     # Rank mass held by nodes without out-edges, spread evenly in the next round.
-    dangling_mass = ranks.where(~F.col("_has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    dangling_mass = ranks.where("_parts IS NULL").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
-        contrib = trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
+        giving = ranks.where("_parts IS NOT NULL").select(
+            F.col("node").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("part"))
+        contrib = trans.join(giving, ["src", "part"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        new = ranks.select("node", "_has_out", F.col("rank").alias("_old")).join(
+        new = ranks.select("node", "_parts", F.col("rank").alias("_old")).join(
             contrib.withColumnRenamed("dst", "node"), "node", "left")
-        new = new.select("node", "_has_out", "_old", (F.lit(base) + F.lit(damping) * (
+        new = new.select("node", "_parts", "_old", (F.lit(base) + F.lit(damping) * (
             F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"))
         new = _materialize(new)
         # One small aggregate per round: the largest relative change and the next dangling mass.
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
-            F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling")).first()
+            F.coalesce(F.sum(F.when(F.col("_parts").isNull(), F.col("rank"))), F.lit(0.0)).alias("dangling")).first()
         change, dangling_mass = stats.change, stats.dangling
         ranks = new.drop("_old")
         if change is None or change <= tol:

@@ -215,39 +215,57 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_root: str | Non
 
 
 def merge_corrections_into_table(spark: SparkSession, table_root: str, new_corrections: DataFrame,
-                                 flows: DataFrame | None = None) -> str:
-    """Merge a batch of corrections into the stored flow table, writing its next version.
+                                 flows: DataFrame | None = None) -> DataFrame:
+    """Merge a batch of corrections into the stored flow table, rewriting only the dates that it touches.
 
-    The table lives under table_root/v=<n>; the first merge starts from `flows`.
-    Each merge writes version n+1 from version n, so a stopped merge leaves the
-    last complete version readable. Returns the path of the new version.
+    The first merge starts from `flows`. Each merge writes its dates under
+    v=<n>/flow_date=<UTC date> and then records, in one small write, which
+    version holds each date. A stopped merge leaves the last complete state
+    readable. Returns the table as it now stands.
     """
-    versions = _versions(spark, table_root)
-    if versions:
-        current = spark.read.parquet(f"{table_root}/v={versions[-1]}")
-        merged = corrections.merge_corrections(current, new_corrections)
+    held = _held_dates(spark, table_root)
+    day = F.coalesce(utc_date(F.col("flow_start")).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    version = max(held.values(), default=0) + 1
+    if held:
+        touched = {r.day for r in new_corrections.select(day.alias("day")).distinct().collect()} & set(held)  # one row a day
+        if not touched:
+            return read_corrected_flows(spark, table_root)
+        merged = corrections.merge_corrections(_read_dates(spark, table_root, {d: held[d] for d in touched}), new_corrections)
     else:
         if flows is None:
             raise ValueError("the first merge needs the flow table")
         merged = corrections.apply_corrections(flows, new_corrections, keep_provenance=True)
-    nxt = (versions[-1] + 1) if versions else 1
-    path = f"{table_root}/v={nxt}"
-    merged.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(f"{table_root}/_versions")
-    return path
+        touched = {r.day for r in flows.select(day.alias("day")).distinct().collect()}
+    write_layer(merged.withColumn("flow_date", utc_date(F.col("flow_start"))), f"{table_root}/v={version}", partition_by=["flow_date"])
+    rows = [(version, d, v) for d, v in (held | dict.fromkeys(touched, version)).items()]
+    if rows:
+        spark.createDataFrame(rows, "version int, day string, held_by int").coalesce(1).write.mode("append").parquet(f"{table_root}/_dates")
+    return read_corrected_flows(spark, table_root) if rows else merged
 
 
-def _versions(spark: SparkSession, table_root: str) -> list[int]:
-    rows = if_written(lambda: spark.read.parquet(f"{table_root}/_versions").collect())
-    return sorted(r.version for r in rows or [])
+def _held_dates(spark: SparkSession, table_root: str) -> dict[str, int]:
+    """Which version holds each date of the corrected table."""
+    rows = if_written(lambda: spark.read.parquet(f"{table_root}/_dates").collect()) or []
+    last = max((r.version for r in rows), default=0)
+    return {r.day: r.held_by for r in rows if r.version == last}
+
+
+def _read_dates(spark: SparkSession, table_root: str, held: dict[str, int]) -> DataFrame:
+    paths = [f"{table_root}/v={version}/flow_date={day}" for day, version in sorted(held.items())]
+    return spark.read.option("basePath", table_root).parquet(*paths).drop("v", "flow_date")
+
+
+def read_corrected_flows(spark: SparkSession, table_root: str) -> DataFrame:
+    """The corrected flow table after the last complete merge."""
+    return _read_dates(spark, table_root, _held_dates(spark, table_root))
 
 
 def apply_label_corrections(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Merge all label corrections into a stored copy of the flow table; return it with `corrected`."""
     root = _root(spark, out_root, "corrected-flows")
     flows = inputs.flows(spark, data_dir)
-    path = merge_corrections_into_table(spark, root, inputs.label_corrections(spark, data_dir), flows)
-    return spark.read.parquet(path).select(*flows.columns, "corrected")
+    merged = merge_corrections_into_table(spark, root, inputs.label_corrections(spark, data_dir), flows)
+    return merged.select(*flows.columns, "corrected")
 
 
 def attack_classifier_train(spark: SparkSession, data_dir: str, out_root: str | None = None,

@@ -54,7 +54,7 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     One row per file, not per record, and aggregated by Spark: the binary-file
     source reads no content when the content column is not selected.
     """
-    meta = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    meta = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length", "modificationTime")
     row = meta.agg(F.count(F.lit(1)).alias("n"),
                    F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h")).first()
     return f"{row.n}:{row.h or 0}"
@@ -183,8 +183,8 @@ def refresh(spark: SparkSession, source_path: str, root: str, fmt: str = "parque
     """Run bronze, silver and gold from CSV exports and return the gold row counts.
 
     `source` says what source_path holds: "lines", a table of export lines
-    (file_id, line_no, line) with a header per file, or "csv", CSV files
-    sharing one header layout. With reuse=False every layer is rebuilt and
+    (file_id, line_no, line) with a header per file, or "csv", a folder of CSV
+    files, whose headers may differ. With reuse=False every layer is rebuilt and
     replaced. With reuse=True (a restart after a stop) a layer is skipped when
     its commit is complete and was built from the same input with the same settings. Each stage is
     retried up to `retries` times.

@@ -7,13 +7,14 @@ CSV reader's narrower token list. Columns are mapped by header name: a file
 with or without the export-index column reads the same way. Short rows are
 null-padded and extra fields are ignored (Spark's permissive CSV mode).
 
-One read takes files that share a header layout; files whose headers differ
-are read separately (the line-table route in flowlake.sources.export_lines
-handles a header per file).
+The files of a folder may have different headers: each row's fields are then
+named by its own file's. Subfolders are read, too, and their names add no columns.
 """
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,16 +22,54 @@ from pyspark.sql import types as T
 from flowlake.functions import parse as P
 from flowlake.functions.columns import col
 from flowlake.schema import BRONZE_COLUMNS, EXPORT_HEADER, column_type
+from flowlake.sizing import broadcast_if_small
+
+MAX_BROADCAST_FILES = 200_000
 
 
 def _reader(spark: SparkSession):
     return (spark.read.option("header", "true").option("nullValue", "").option("mode", "PERMISSIVE")
-            .option("enforceSchema", "false"))
+            .option("recursiveFileLookup", "true"))
+
+
+def csv_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of each CSV file that is not blank: file, header. Reads the files' lines once."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("nth"), "value")
+    return lines.where("block = 0 AND trim(value) <> ''").groupBy("file").agg(F.min_by("value", "nth").alias("header"))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text, named by the file's header; empty fields are null."""
-    return _reader(spark).option("inferSchema", "false").csv(path)
+    """Every column as text, named by the files' headers; empty fields are null.
+
+    A column that a row's file lacks is null. Lines that repeat their file's header are left out.
+    """
+    headers = csv_headers(spark, path).checkpoint()
+    layouts = sorted(r.header for r in headers.select("header").distinct().collect())  # a few, whatever the number of files
+    names = [next(csv.reader([line])) for line in layouts]
+    places = [f"_{n}" for n in range(max(map(len, names), default=0))]
+    rows = _reader(spark).schema(T.StructType([T.StructField(p, T.StringType()) for p in places])).csv(path)
+    if len(layouts) > 1:
+        layout = F.array_position(F.array(*map(F.lit, layouts)), F.col("header")).alias("layout")
+        rows = rows.select("*", F.col("_metadata.file_path").alias("file")).join(
+            broadcast_if_small(headers.select("file", layout), MAX_BROADCAST_FILES), "file")
+    else:
+        rows = rows.withColumn("layout", F.lit(1))
+    repeated = F.lit(False)
+    for n, columns in enumerate(names, 1):
+        same = F.col("layout") == n
+        for place, name in zip(places, columns):
+            same &= F.col(place).eqNullSafe(name or None)
+        repeated |= same
+    out = []
+    for name in dict.fromkeys(name for columns in sorted(names, key=len, reverse=True) for name in columns):
+        value = F.lit(None).cast("string")
+        for n, columns in enumerate(names, 1):
+            if name in columns:
+                value = F.when(F.col("layout") == n, F.col(places[columns.index(name)])).otherwise(value)
+        out.append(value.alias(name))
+    return rows.where(~repeated).select(*out)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:

@@ -82,12 +82,13 @@ def test_attack_graph_components_sizes(spark):
     assert all(r.component_size == sizes[r.component] for r in out)
 
 
-def test_pagerank_matches_power_iteration(spark):
+@pytest.mark.parametrize("edges_per_part", [1_000_000, 2])
+def test_pagerank_matches_power_iteration(spark, edges_per_part):
     rng = random.Random(11)
     nodes = [f"v{i}" for i in range(40)]
     edges = Counter((rng.choice(nodes[:30]), rng.choice(nodes)) for _ in range(150))
     df = spark.createDataFrame([(s, d, w) for (s, d), w in edges.items()], "src string, dst string, w bigint")
-    got = dict(spark_rows(graph.pagerank(df)))
+    got = dict(spark_rows(graph.pagerank(df, edges_per_part=edges_per_part)))
     names = sorted({n for e in edges for n in e})
     idx = {n: i for i, n in enumerate(names)}
     n = len(names)

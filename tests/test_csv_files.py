@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, spark_rows
-from flowlake.plans.refresh import read_silver, refresh
-from flowlake.plans.refresh import LayerPaths, read_gold, refresh
+from data_paths import data_dir
+from flowlake.plans.refresh import LayerPaths, read_gold, read_silver, refresh
 from flowlake.sources import csv_files as C
+from flowlake.sources.export_lines import bronze_from_export_lines
 
 # A hand-checkable export file made up for the test (10 flows, original export header).
 GOLDEN_CSV = """Unnamed: 0,Flow ID,Src IP,Dst Port,Flow Duration,Tot Fwd Pkts,Tot Bwd Pkts,Byte Rate,Pkt Len,Label
@@ -94,3 +95,13 @@ def test_undocumented_columns_keep_flows_apart(spark, tmp_path):
     refresh(spark, path, str(tmp_path / "out"), source="csv")
     silver = read_silver(spark, str(tmp_path / "out"))
     assert sorted(r["Idle Mean"] for r in silver.collect()) == [1.5, 10 / 3, 7.0]
+
+
+def test_files_with_different_headers_are_read_together(spark, tmp_path):
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/flow_export_lines.parquet")
+    path = str(tmp_path / "exports")
+    lines.repartition("file_id").sortWithinPartitions("file_id", "line_no").select("file_id", "line").write.partitionBy("file_id").text(path)
+    assert C.csv_headers(spark, path).select("header").distinct().count() > 1
+    got, expected = C.bronze_from_csv_files(spark, path), bronze_from_export_lines(lines)
+    assert got.columns == expected.columns
+    assert_same(spark_rows(got), spark_rows(expected))

@@ -164,6 +164,22 @@ def test_corrections_merge_is_idempotent_and_order_free(spark, tmp_path):
     late = corr.where(F.col("correction_id") % 2 == 1)
     root = str(tmp_path / "table")
     layer_jobs.merge_corrections_into_table(spark, root, late, flows)
-    path = layer_jobs.merge_corrections_into_table(spark, root, early)
-    merged = spark.read.parquet(path).select(*flows.columns, "corrected")
+    merged = layer_jobs.merge_corrections_into_table(spark, root, early).select(*flows.columns, "corrected")
     assert merged.exceptAll(once).count() == 0 and once.exceptAll(merged).count() == 0
+
+
+def test_a_merge_rewrites_only_the_dates_it_touches(spark, tmp_path):
+    d = data_dir("sf0.01")
+    flows, corr = (spark.read.parquet(f"{d}/{name}.parquet") for name in ("flow_records", "label_corrections"))
+    root = tmp_path / "table"
+    layer_jobs.merge_corrections_into_table(spark, str(root), corr.limit(0), flows)
+    first = {p.name: sorted(f.name for f in p.glob("*.parquet")) for p in (root / "v=1").glob("flow_date=*")}
+    one = corr.join(flows.select("flow_id", "flow_start"), ["flow_id", "flow_start"], "left_semi").limit(1).checkpoint()
+    merged = layer_jobs.merge_corrections_into_table(spark, str(root), one)
+    day = str(one.select(F.to_date("flow_start")).first()[0])
+    assert [p.name for p in (root / "v=2").glob("flow_date=*")] == [f"flow_date={day}"] and len(first) > 1
+    read = {f.split("/v=")[1] for f in merged.inputFiles()}
+    assert read >= {f"1/{name}/{f}" for name, files in first.items() if name != f"flow_date={day}" for f in files}
+    assert merged.count() == flows.count() and merged.where("corrected").count() > 0
+    layer_jobs.merge_corrections_into_table(spark, str(root), corr.limit(0))  # nothing to merge, nothing written
+    assert not (root / "v=3").exists()
