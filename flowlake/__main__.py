@@ -2,6 +2,7 @@
 
     python -m flowlake refresh SOURCE ROOT [--source lines|csv] [--format parquet|json] [--resume]
     python -m flowlake report NAME DATA_DIR [--rows N]
+    python -m flowlake report NAME ROOT --stored [--rows N]
 
 With spark-submit, pass this module's path; the session comes from the
 submit configuration (master, checkpoint directory, memory). A scheduler runs
@@ -27,7 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--resume", action="store_true", help="reuse finished layers built from the same input")
     q = sub.add_parser("report", help="show one report over a data directory")
     q.add_argument("name", help="a function of flowlake.plans.views, e.g. attack_rate_by_port")
-    q.add_argument("data_dir")
+    q.add_argument("data_dir", help="the input tables' folder, or with --stored a refresh's output root")
+    q.add_argument("--stored", action="store_true", help="read the silver layer of the last refresh instead of cleaning the flows")
     q.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
 
@@ -43,7 +45,15 @@ def main(argv: list[str] | None = None) -> int:
     if report is None or args.name.startswith("_"):
         print(f"unknown report {args.name!r}", file=sys.stderr)
         return 2
-    report(spark, args.data_dir).show(args.rows, truncate=False)
+    if args.stored and args.name not in views.SILVER_REPORTS:
+        print(f"{args.name!r} does not read silver; use one of {', '.join(views.SILVER_REPORTS)}", file=sys.stderr)
+        return 2
+    if args.stored:
+        from flowlake.plans.refresh import read_silver
+        table = views.SILVER_REPORTS[args.name](read_silver(spark, args.data_dir))
+    else:
+        table = report(spark, args.data_dir)
+    table.show(args.rows, truncate=False)
     return 0
 
 

@@ -17,6 +17,15 @@ from flowlake.plans import inputs
 from flowlake.sources import export_lines as lines_src
 
 
+# Reports that need nothing but a silver layer.
+SILVER_REPORTS = {f.__name__: f for f in (
+    reports.top_source_ips, reports.traffic_by_label, reports.attack_rate_by_port, reports.flow_duration_stats,
+    breakdowns.top_target_ips, breakdowns.protocol_label_mix, breakdowns.bytes_by_label, breakdowns.duration_percentiles,
+    breakdowns.feature_means_by_label, breakdowns.label_port_pivot, breakdowns.traffic_rollup, breakdowns.source_subnet_attacks,
+    breakdowns.source_rank_per_port, activity.source_sessions, activity.attack_timeline, activity.hourly_attack_rate_by_port,
+    activity.daily_attack_summary, activity.attack_incidents)}
+
+
 # CSV exports -----------------------------------------------------------------
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlake.functions.columns import attack_filter, count_where, is_attack
+from flowlake.operators.clean import clean_to_silver
+from flowlake.operators.reports import combined_report_aggregate, gold_report_tables, gold_rows
 from flowlake.schema import BRONZE_COLUMNS, FLOW_SCHEMA
 from flowlake.sources.export_lines import bronze_from_export_lines
 from flowlake.sources.layers import write_layer
@@ -236,3 +238,36 @@ __all__ = [
     "stream_top_sources",
     "stream_windowed_attacks",
 ]
+
+
+# The gold reports over all landed files ---------------------------------------------------------
+
+def stream_gold_reports(spark: SparkSession, flow_dir: str, lines_dir: str, checkpoint: str, out_dir: str,
+                        files_per_batch: int = 100) -> DataFrame:
+    """Keep the four gold reports current while typed and CSV exports land; returns their rows.
+
+    Each landed file holds one export. Bronze is partitioned by file_id, so a file
+    that lands again, or a batch that is replayed, replaces its own rows. The
+    column means move with every file and change which rows are equal, so each
+    batch cleans the stored bronze anew; a larger `files_per_batch` does that less often.
+    """
+    names = {n: t for n, t in BRONZE_COLUMNS}
+    path = F.col("_metadata.file_path").alias("path")
+    typed = file_stream(spark, flow_dir, files_per_batch=files_per_batch).select(
+        "file_id", *names, F.lit(None).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("line"), path)
+    text = file_stream(spark, lines_dir, LINES_SCHEMA, files_per_batch).select(
+        "file_id", *[F.lit(None).cast(t).alias(n) for n, t in names.items()], "line_no", "line", path)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        landed = batch.groupBy("file_id").agg(F.min("path").alias("path"))  # of a file that landed twice in the batch, one
+        once = batch.join(landed, ["file_id", "path"]).persist()
+        rows = once.where("line IS NULL").select("file_id", *names).unionByName(
+            bronze_from_export_lines(once.where("line IS NOT NULL").select("file_id", "line_no", "line"), keep_file_id=True))
+        write_layer(rows, f"{out_dir}/bronze", partition_by=["file_id"], replace_partitions_only=True)
+        once.unpersist()
+        silver = clean_to_silver(read_stream_bronze(spark, out_dir).select(*names))
+        tables = gold_report_tables(combined_report_aggregate(silver).checkpoint())
+        write_layer(gold_rows(tables), _version(out_dir, "gold", batch_id))
+
+    _run(typed.unionByName(text).writeStream.foreachBatch(step), checkpoint)
+    return latest_version(spark, out_dir, "gold")
