@@ -20,6 +20,7 @@ from flowlake.plans import inputs
 from flowlake.plans.refresh import (LayerPaths, build_gold, gold_row_counts, input_fingerprint, read_gold_rows, rebuild_gold,
                                     refresh, refresh_layers, write_committed)
 from flowlake.schema import BRONZE_SCHEMA, ColumnRoles
+from flowlake.sources import dated
 from flowlake.sources import export_lines as lines_src
 from flowlake.sources.layers import committed_layer, read_commit, read_layer, write_layer
 from flowlake.storage import fresh_dir, if_written, table_path
@@ -214,50 +215,36 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_root: str | Non
     return spark.read.parquet(f"{root}/quarantine")
 
 
+def ingest_by_date(spark: SparkSession, announcements: DataFrame, flows: DataFrame, root: str) -> None:
+    """Add the flows of announced parquet exports to a bronze stored by flow date, each export once.
+
+    Exports whose rows are there are skipped, so redeliveries and reruns add nothing.
+    """
+    files = announcements.where(F.col("file_format") == "parquet").select("file_id").distinct()
+    if dated.held_dates(spark, root):
+        files = files.join(dated.read_dates(spark, root).select("file_id").distinct(), "file_id", "left_anti")
+    dated.change_dates(spark, root, clean.drop_columns(flows).join(files, "file_id", "left_semi"), replace=False)
+
+
 def merge_corrections_into_table(spark: SparkSession, table_root: str, new_corrections: DataFrame,
                                  flows: DataFrame | None = None) -> DataFrame:
     """Merge a batch of corrections into the stored flow table, rewriting only the dates that it touches.
 
-    The first merge starts from `flows`. Each merge writes its dates under
-    v=<n>/flow_date=<UTC date> and then records, in one small write, which
-    version holds each date. A stopped merge leaves the last complete state
-    readable. Returns the table as it now stands.
+    The first merge starts from `flows`. A stopped merge leaves the last complete
+    state readable. Returns the table as it now stands.
     """
-    held = _held_dates(spark, table_root)
-    day = F.coalesce(utc_date(F.col("flow_start")).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
-    version = max(held.values(), default=0) + 1
-    if held:
-        touched = {r.day for r in new_corrections.select(day.alias("day")).distinct().collect()} & set(held)  # one row a day
-        if not touched:
-            return read_corrected_flows(spark, table_root)
-        merged = corrections.merge_corrections(_read_dates(spark, table_root, {d: held[d] for d in touched}), new_corrections)
-    else:
+    held = dated.held_dates(spark, table_root)
+    if not held:
         if flows is None:
             raise ValueError("the first merge needs the flow table")
         merged = corrections.apply_corrections(flows, new_corrections, keep_provenance=True)
-        touched = {r.day for r in flows.select(day.alias("day")).distinct().collect()}
-    write_layer(merged.withColumn("flow_date", utc_date(F.col("flow_start"))), f"{table_root}/v={version}", partition_by=["flow_date"])
-    rows = [(version, d, v) for d, v in (held | dict.fromkeys(touched, version)).items()]
-    if rows:
-        spark.createDataFrame(rows, "version int, day string, held_by int").coalesce(1).write.mode("append").parquet(f"{table_root}/_dates")
-    return read_corrected_flows(spark, table_root) if rows else merged
-
-
-def _held_dates(spark: SparkSession, table_root: str) -> dict[str, int]:
-    """Which version holds each date of the corrected table."""
-    rows = if_written(lambda: spark.read.parquet(f"{table_root}/_dates").collect()) or []
-    last = max((r.version for r in rows), default=0)
-    return {r.day: r.held_by for r in rows if r.version == last}
-
-
-def _read_dates(spark: SparkSession, table_root: str, held: dict[str, int]) -> DataFrame:
-    paths = [f"{table_root}/v={version}/flow_date={day}" for day, version in sorted(held.items())]
-    return spark.read.option("basePath", table_root).parquet(*paths).drop("v", "flow_date")
-
-
-def read_corrected_flows(spark: SparkSession, table_root: str) -> DataFrame:
-    """The corrected flow table after the last complete merge."""
-    return _read_dates(spark, table_root, _held_dates(spark, table_root))
+        dated.change_dates(spark, table_root, merged, replace=True)
+        return dated.read_dates(spark, table_root) if dated.held_dates(spark, table_root) else merged
+    days = new_corrections.select(dated.day_name(utc_date(F.col("flow_start"))).alias("day")).distinct()
+    if touched := {r.day for r in days.collect()} & set(held):  # one row for each date
+        merged = corrections.merge_corrections(dated.read_dates(spark, table_root, touched), new_corrections)
+        dated.change_dates(spark, table_root, merged, replace=True)
+    return dated.read_dates(spark, table_root)
 
 
 def apply_label_corrections(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from flowlake.operators import corrections, reports
 from flowlake.plans import layer_jobs
 from flowlake.plans.refresh import LayerPaths, read_bronze, read_silver, refresh
 from flowlake.schema import EXPORT_HEADER
+from flowlake.sources import dated
 from flowlake.sources.layers import read_commit, read_layer, write_layer
 
 INF = float("inf")
@@ -183,3 +184,25 @@ def test_a_merge_rewrites_only_the_dates_it_touches(spark, tmp_path):
     assert merged.count() == flows.count() and merged.where("corrected").count() > 0
     layer_jobs.merge_corrections_into_table(spark, str(root), corr.limit(0))  # nothing to merge, nothing written
     assert not (root / "v=3").exists()
+
+
+def test_compaction_keeps_rows_and_later_ingestion(spark, tmp_path):
+    d, root = data_dir("sf0.01"), str(tmp_path / "bronze")
+    flows = spark.read.parquet(f"{d}/flow_records.parquet")
+    ids = sorted(r.file_id for r in flows.select("file_id").distinct().collect())
+    files = lambda some: spark.createDataFrame([(i, "parquet") for i in some], "file_id long, file_format string")
+    for i in [*ids[:-1], ids[0]]:  # the first one lands again
+        layer_jobs.ingest_by_date(spark, files([i]), flows, root)
+    report = {r.flow_date: r for r in dated.compact(spark, root).collect()}
+    expected = flows.where(F.col("file_id") != ids[-1]).groupBy(F.to_date("flow_start").alias("day")).agg(
+        F.count("*").alias("n"), F.countDistinct("file_id").alias("files"))
+    assert {day: (r.rows, r.files_before, r.files_after) for day, r in report.items()} == {
+        r.day: (r.n, r.files, 1) for r in expected.collect()}
+    again = dated.compact(spark, root).collect()
+    assert all(r.files_before == r.files_after == 1 for r in again)
+    layer_jobs.ingest_by_date(spark, files(ids), flows, root)
+    stored = dated.read_dates(spark, root).drop("flow_date")
+    whole = flows.select(*stored.columns)
+    assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
+    dated.compact(spark, root, target_bytes=20_000)
+    assert dated.read_dates(spark, root).drop("flow_date").exceptAll(whole).count() == 0
