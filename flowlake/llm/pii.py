@@ -16,7 +16,7 @@ from flowlake.llm.rows import texts
 ROUNDS = 8
 # What each kind looks like. Candidates are validated afterwards; what fails stays as it is.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
@@ -74,7 +74,7 @@ def luhn_sum(digits: Column) -> Column:
 
 def _card(value: Column, key: str) -> Column:
     """The check digit follows from the others, so it is computed anew."""
-    payload = permute_digits(F.expr("left(d, length(d) - 1)") if value is None else value.substr(F.lit(1), F.length(value) - 1), F.lit("card"), key)
+    payload = permute_digits(value.substr(F.lit(1), F.length(value) - 1), F.lit("card"), key)
     return F.transform(F.array(payload), lambda p: F.concat(
         p, F.pmod(-luhn_sum(F.concat(p, F.lit("0"))), F.lit(10)).cast("string")))[0]
 
