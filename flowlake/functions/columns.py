@@ -66,9 +66,21 @@ def ratio_half_up(numerator: Column, denominator: Column, places: int) -> Column
     return F.when(denominator > 0, (signed / F.lit(scale).cast("decimal(38,0)")).cast("double"))
 
 
+def exact_sum(value: Column) -> Column:
+    """Aggregate: exact sum of an integer column as decimal(38,0).
+
+    Adds up the low, middle and high 22 bits as long integers, which are cheaper
+    per row than decimals and cannot overflow below 2^41 rows.
+    """
+    whole, mask = value.cast("bigint"), F.lit((1 << 22) - 1)
+    parts = (whole.bitwiseAND(mask), F.shiftright(whole, 22).bitwiseAND(mask), F.shiftright(whole, 44))
+    low, middle, high = (F.sum(p).cast("decimal(20,0)") for p in parts)
+    return (low + middle * F.lit(1 << 22) + high * F.lit(1 << 44)).cast("decimal(38,0)")
+
+
 def mean_half_up(value: Column, places: int) -> Column:
     """Aggregate: exact mean of an integer column's non-null values, rounded half up."""
-    return ratio_half_up(F.sum(value.cast("decimal(38,0)")), F.count(value), places)
+    return ratio_half_up(exact_sum(value), F.count(value), places)
 
 
 def count_where(condition: Column) -> Column:

@@ -27,22 +27,21 @@ def first_last_seen(flows: DataFrame) -> DataFrame:
 def source_sessions(silver: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     """Activity sessions per source: a new session starts after a gap longer than gap_seconds.
 
-    Rows are first merged per (source, start time), so the per-source ordering
-    window sees each distinct start time once, however many flows share it;
-    a flooding host's group is bounded by its distinct timestamps, not its flows.
+    Flows within one slot as long as the gap are never apart by more than it, so
+    pauses are found between slots: a source that floods for weeks has a few
+    rows a day in its ordered window, whatever its flows.
     """
-    per_instant = silver.where(F.col("src_ip").isNotNull()).groupBy("src_ip", "flow_start").agg(
+    slot = F.floor(F.unix_seconds("flow_start") / gap_seconds).alias("_slot")
+    slots = silver.where(F.col("src_ip").isNotNull()).groupBy("src_ip", slot).agg(
+        F.min("flow_start").alias("_first"), F.max("flow_start").alias("_last"),
         F.count(F.lit(1)).alias("_flows"), count_where(is_attack(F.col("label"))).alias("_attacks"))
-    w = Window.partitionBy("src_ip").orderBy("flow_start")
-    prev = F.lag("flow_start").over(w)
-    gap = F.unix_micros(F.col("flow_start")) - F.unix_micros(prev)
-    starts = per_instant.withColumn(
-        "_new", F.when(prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    in_order = Window.partitionBy("src_ip").orderBy("_slot")
+    pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order))
+    starts = slots.withColumn("_new", F.when(pause.isNull() | (pause > gap_seconds * 1_000_000), 1).otherwise(0))
+    numbered = starts.withColumn("_session", F.sum("_new").over(in_order))
     return numbered.groupBy("src_ip", "_session").agg(
-        F.min("flow_start").alias("session_start"),
-        F.max("flow_start").alias("session_end"),
+        F.min("_first").alias("session_start"),
+        F.max("_last").alias("session_end"),
         F.sum("_flows").cast("bigint").alias("flows"),
         F.sum("_attacks").cast("bigint").alias("attack_flows"),
     ).drop("_session")

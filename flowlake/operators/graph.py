@@ -20,7 +20,6 @@ from flowlake.functions.columns import attack_filter
 from flowlake.storage import checkpoint_root
 
 
-
 def _materialize(df: DataFrame) -> DataFrame:
     """Compute one round and checkpoint it; the round is computed once and then read from the checkpoint."""
     cached = df.persist()
