@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from data_paths import data_dir
-from flowlake.operators import breakdowns, clean, graph, models, sketches
+from flowlake.operators import activity, breakdowns, clean, graph, models, sketches
 
 
 def _nearest_rank(values, q):
@@ -61,6 +62,29 @@ def _components_brute(edges):
     return {x: find(x) for x in list(parent)}
 
 
+def test_sessions_match_a_walk_over_sorted_times(spark):
+    draw = random.Random(8)
+    gap = 1800
+    # Pauses around the gap's length, so that slots are crossed with and without a new session.
+    times = {src: list(itertools.accumulate(draw.choice([0, 1, 900, gap - 1, gap, gap + 1, 3 * gap]) for _ in range(60)))
+             for src in ("10.0.0.1", "10.0.0.2", "::1")}
+    rows = [(src, t, draw.choice(["ddos", "Benign", None])) for src, ts in times.items() for t in ts]
+    flows = spark.createDataFrame([*rows, (None, 5, "ddos")], "src_ip string, t long, label string").select(
+        "src_ip", F.timestamp_seconds("t").alias("flow_start"), "label")
+    want = []
+    for src in times:
+        last = None
+        for _, t, label in sorted((r for r in rows if r[0] == src), key=lambda r: r[1]):
+            if last is None or t - last > gap:
+                want.append([src, t, t, 0, 0])
+            last = want[-1][2] = t
+            want[-1][3] += 1
+            want[-1][4] += label == "ddos"
+    got = activity.source_sessions(flows).select(
+        "src_ip", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "flows", "attack_flows").collect()
+    assert sorted(map(list, got)) == sorted(want)
+
+
 def test_connected_components_match_union_find(spark):
     rng = random.Random(3)
     nodes = [f"n{i:03d}" for i in range(150)]
