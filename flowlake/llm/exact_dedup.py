@@ -27,7 +27,8 @@ def sha256(text: Column) -> Column:
 
 def _merge(rows: DataFrame, salts: int, carry: bool) -> DataFrame:
     """One row per text: digest, text, keep_id, group_size and, with carry, the kept row's other columns."""
-    kept = [F.max_by("row", "doc_id").alias("row")] if carry else []
+    # A struct is never null, so a group without any id keeps a row, too.
+    kept = [F.max_by("row", F.struct("doc_id")).alias("row")] if carry else []
     salted = rows.groupBy("digest", "text", spread("doc_id", salts).alias("salt")).agg(
         F.max("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"), *kept)
     return salted.groupBy("digest", "text").agg(
