@@ -4,13 +4,16 @@ Balanced label propagation (Ugander and Backstrom, "Balanced Label Propagation
 for Partitioning Massive Graphs", WSDM 2013): every document starts in a shard
 drawn from its id. In each round the documents of a link group ask for the
 shard that holds most of the group, and quotas per pair of shards say how many
-may move. The last step evens the counts out exactly, moving documents without
+may move. Ties are drawn by a hash, so that all shards are asked for equally,
+and small groups that were refused ask for a shard with room. The last step evens the counts out exactly, moving documents without
 links first. A group's votes are counts per shard, so a group of any size costs
 a few rows, and no group is gathered.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -42,35 +45,52 @@ def _choose(pairs: dict, key: Column, default: Column) -> Column:
     return F.coalesce(F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])[key], default)
 
 
+def _draw(room: dict[int, int], key: Column, default: Column) -> Column:
+    """A shard drawn by a hash, each as likely as it has room."""
+    if not (total := sum(room.values())):
+        return default
+    place = F.pmod(key, F.lit(total))
+    return F.coalesce(*[F.when(place < end, F.lit(s)) for s, end in zip(room, accumulate(room.values()))])
+
+
 def propagate(rows: DataFrame, shards: int, rounds: int) -> DataFrame:
     """Add a shard near to the documents of the same link, and the number of rows that share it.
 
-    Quotas keep the linked documents of a shard within its size. Documents
-    without links are left to even the shards out afterwards.
+    Until the last round, quotas keep the linked documents of a shard within its
+    size. Documents without links are left to even the shards out afterwards.
     """
     now = rows.withColumn("shard", spread("doc_id", shards)).withColumn("group", F.lit(1).cast("long")).checkpoint()
     capacity = now.count() // shards
+    heavy = F.col("group") * 4 > capacity
+    room: dict[int, int] = {}
     for turn in range(rounds):
         votes = now.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
-        asked = votes.groupBy("link").agg(F.max(F.struct("n", (-F.col("shard")).alias("least"))).alias("top"),
-                                          F.sum("n").alias("group")).where("group > 1").select(
-            "link", (-F.col("top.least")).alias("wanted"), "group").checkpoint()
+        tie = F.xxhash64("link", "shard", F.lit(turn)).alias("tie")
+        refused = (F.col("parts") > 1) & ~heavy & F.lit(turn > 0)
+        other = _draw(room, F.xxhash64("link", F.lit(-1 - turn)), F.col("top.shard"))
+        asked = votes.groupBy("link").agg(
+            F.max(F.struct("n", tie, "shard")).alias("top"), F.sum("n").alias("group"),
+            F.count(F.lit(1)).alias("parts")).where("group > 1").select(
+            "link", F.when(refused, other).otherwise(F.col("top.shard")).alias("wanted"), "group").checkpoint()
         # Both sides are plain tables here, so adaptive execution can split a link that holds many rows.
         wish = now.drop("group").join(asked, "link", "left").withColumns({
             "wanted": F.coalesce("wanted", "shard"), "group": F.coalesce("group", F.lit(1).cast("long"))}).checkpoint()
-        heavy = F.col("group") * 4 > capacity
         counts = wish.where("group > 1").groupBy("shard", "wanted", heavy.alias("heavy")).agg(
             F.count(F.lit(1)).alias("n")).collect()  # at most 2 x shards x shards
         load = dict.fromkeys(range(shards), 0)
-        for r in counts:
-            load[r.shard] += r.n
         share = {}
         for kind in (False, True):  # groups that fill much of a shard get the room that the others leave
+            for r in counts:
+                load[r.shard] += r.n if r.heavy == kind else 0
             moves = {(r.shard, r.wanted): r.n for r in counts if r.shard != r.wanted and r.heavy == kind}
-            for (a, b), part in _quotas(moves, load, capacity).items():
+            # At last every small group comes together: those beyond a shard's size are moved on side by side afterwards.
+            free = turn == rounds - 1 and not kind
+            for (a, b), part in (dict.fromkeys(moves, 1.0) if free else _quotas(moves, load, capacity)).items():
                 share[(kind * shards + a) * shards + b] = part
                 load[a] -= int(moves[a, b] * part)
                 load[b] += int(moves[a, b] * part)
+            if not kind:
+                room = {s: max(0, capacity - n) for s, n in load.items()}
         # A group moves as one, unless it fills much of a shard.
         unit = F.when(heavy, F.xxhash64("doc_id", F.lit(turn))).otherwise(F.xxhash64("link", F.lit(turn)))
         allowed = _choose(share, (heavy.cast("int") * shards + F.col("shard")) * shards + F.col("wanted"), F.lit(0.0))
