@@ -165,7 +165,7 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     null, with nothing replaced; rows that repeat an id are returned each.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    found = F.when(F.col("text").rlike("[0-9]{2}|@"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    found = F.when(F.col("text").rlike("[0-9]|@"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
     rows = rows.withColumn("found", F.coalesce(found, F.array().cast("array<string>")))
     # An array of structs for the few texts that have any candidate; the others pass unchanged.
     rows = rows.withColumn("new", F.transform("found", lambda m: pseudonym(m, key)))
