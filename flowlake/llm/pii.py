@@ -8,6 +8,8 @@ so records stay linked. All of it is built from SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,17 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "date": r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w])\d(?:[ -]?\d){12,18}(?![\w])",
+    "card": r"(?<!\w)(?:(?<!\d[ -])|(?=[3-9]|2[2-7])(?=(?:\d{4}[ -]?){3}\d|\d{4}[ -]\d{6}[ -]\d{4}|(?:\d[ -]){12}\d))"
+            r"\d(?:[ -]?\d){12,18}(?!\w)",  # within a row of numbers, only where digits are grouped as on a card
 }
-ANY = "|".join(PATTERNS.values())
+# Matches are empty, so candidates may overlap: one that fails its check hides none that starts within it.
+ANY = f"(?=({'|'.join(PATTERNS.values())}))"
+# How long the IBANs of each country are.
+IBAN_LENGTHS = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)  # 73,000 days, to the end of 2099
 
@@ -120,12 +130,46 @@ def _date(value: Column, mark: str, key: str) -> Column:
     return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), new)
 
 
+def _first(match: Column, valid: Callable[[Column], Column], usual: Callable[[Column], Column]) -> Column:
+    """What is valid of a candidate from its beginning to its end or a separator: of usual length, else the longest."""
+    ends = F.filter(F.sequence(F.length(match), F.lit(1)), lambda n: F.substring(match, n + 1, F.lit(1)).isin("", " ", "-"))
+    found = F.filter(F.transform(ends, lambda n: F.substring(match, F.lit(1), n)), valid)
+    return F.transform(F.array(found), lambda v: F.coalesce(F.get(F.filter(v, usual), F.lit(0)), F.get(v, F.lit(0))))[0]
+
+
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def _compact(text: Column) -> Column:
+    return F.regexp_replace(text, " ", "")
+
+
+def _card_in(match: Column) -> Column:
+    """The valid card number that a candidate begins with; a code or date may follow it."""
+    return _first(match, lambda m: (F.length(_digits(m)) >= 13) & (luhn_sum(_digits(m)) % 10 == 0),
+                  lambda m: _digits(m).rlike("^(?:3[47][0-9]{13}|[24-6][0-9]{15})$"))
+
+
+def _iban_in(match: Column) -> Column:
+    """The valid IBAN that a candidate begins with; words in capitals may follow it."""
+    lengths = F.create_map(*[F.lit(x) for pair in IBAN_LENGTHS.items() for x in pair])
+    return _first(match, lambda m: (F.length(_compact(m)) >= 12) & (iban_remainder(_compact(m)) == 1),
+                  lambda m: F.length(_compact(m)) == F.try_element_at(lengths, F.substring(m, 1, 2)))
+
+
 def pseudonym(match: Column, key: str) -> Column:
-    """Kind and pseudonym of one candidate, as a struct; both null if it is not valid personal data."""
-    digits = F.regexp_replace(match, "[^0-9]", "")
-    compact = F.regexp_replace(match, " ", "")
+    """Kind, pseudonym and length of the personal data that a candidate begins with, as a struct; null if there is none."""
+    is_a = lambda kind: match.rlike(f"^(?:{PATTERNS[kind]})$")
+    exact = F.when(is_a("iban") & ~is_a("secret"), _iban_in(match)).when(is_a("card"), _card_in(match)).otherwise(match)
+    return F.transform(F.array(exact), lambda m: _replace(m, key))[0]
+
+
+def _replace(match: Column, key: str) -> Column:
+    """Kind, pseudonym and length of a text that is personal data as a whole."""
+    digits, compact = _digits(match), _compact(match)
     keyed = lambda value, n: F.substring(F.sha2(F.concat_ws("|", F.lit(key), value), 512), F.lit(1), n)
-    of = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+    of = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.alias("value"), F.length(match).alias("taken"))
     is_a = lambda kind: match.rlike(f"^(?:{PATTERNS[kind]})$")
     octets = F.forall(F.split(match, r"\."), lambda x: _number(x) < 256)
     hexes = F.when(F.length(match) > 0, keyed(F.lower(match), F.length(match)))
@@ -155,6 +199,24 @@ def _phone(match: Column, digits: Column, key: str) -> Column:
     return _fill(match, F.concat(code, permute_digits(rest, F.concat(F.lit("phone"), code), key)))
 
 
+def _join(pieces: Column) -> Column:
+    """Put a text together from pieces that each begin with a candidate: its parts, and the kinds replaced.
+
+    A pseudonym may stand for more than its piece; `skip` is what it covers of the next ones.
+    """
+    def step(s: Column, p: Column) -> Column:
+        taken = F.when((s.skip == 0) & p.new.value.isNotNull(), p.new.taken)
+        cut = F.coalesce(taken, s.skip)
+        return F.struct(
+            F.concat(s.out, F.array(F.when(taken.isNotNull(), p.new.value).otherwise(""),
+                                    F.substring(p.piece, cut + 1, F.length(p.piece)))).alias("out"),
+            F.greatest(cut - F.length(p.piece), F.lit(0)).alias("skip"),
+            F.when(taken.isNotNull(), F.concat(s.kinds, F.array(p.new.kind))).otherwise(s.kinds).alias("kinds"))
+
+    none = F.array().cast("array<string>")
+    return F.aggregate(pieces, F.struct(none.alias("out"), F.lit(0).alias("skip"), none.alias("kinds")), step)
+
+
 def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replace personal data in whole texts: doc_id, text, replaced (the kinds found, one entry for each place).
 
@@ -165,11 +227,14 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     null, with nothing replaced; rows that repeat an id are returned each.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    found = F.when(F.col("text").rlike("[0-9]|@"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    rows = rows.withColumn("found", F.coalesce(found, F.array().cast("array<string>")))
+    # Every kind has a digit or an @. The first entry stands for the text before the first candidate.
+    found = F.when(F.col("text").rlike("[0-9]|@"), F.regexp_extract_all("text", F.lit(ANY), F.lit(1)))
+    rows = rows.withColumn("found", F.when(F.size(found) > 0, F.concat(F.array(F.lit(None).cast("string")), found)))
     # An array of structs for the few texts that have any candidate; the others pass unchanged.
     rows = rows.withColumn("new", F.transform("found", lambda m: pseudonym(m, key)))
-    pieces = F.zip_with(F.split("text", ANY, -1), F.zip_with("found", "new", lambda m, n: F.coalesce(n.value, m)),
-                        lambda piece, value: F.concat(piece, F.coalesce(value, F.lit(""))))
-    return rows.select("doc_id", F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(F.col("text")).alias("text"),
-                       F.filter(F.transform("new", lambda n: F.when(n.value.isNotNull(), n.kind)), lambda k: k.isNotNull()).alias("replaced"))
+    # With a line break in front, the text always has a piece before the first candidate.
+    pieces = F.split(F.concat(F.lit("\n"), F.col("text")), ANY, -1)
+    rows = rows.withColumn("done", F.when(F.col("found").isNotNull(), _join(F.arrays_zip(pieces.alias("piece"), F.col("new")))))
+    text = F.expr("substring(array_join(done.out, ''), 2)")
+    return rows.select("doc_id", F.coalesce(text, F.col("text")).alias("text"),
+                       F.coalesce("done.kinds", F.array().cast("array<string>")).alias("replaced"))
