@@ -36,6 +36,8 @@ IBAN_LENGTHS = {country: n for n, countries in {
     22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
     25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
     29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+# The country codes of phone numbers: none begins another one.
+CALLING_CODE = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)  # 73,000 days, to the end of 2099
 
@@ -194,7 +196,7 @@ def _replace(match: Column, key: str) -> Column:
 
 def _phone(match: Column, digits: Column, key: str) -> Column:
     """The country code stays; the rest is permuted."""
-    code = F.regexp_extract(match, r"^\+(\d{1,3}?)(?=[ .(-]|\d{9,}$|$)", 1)
+    code = F.regexp_extract(digits, CALLING_CODE, 0)
     rest = F.substring(digits, F.length(code) + 1, F.length(digits))
     return _fill(match, F.concat(code, permute_digits(rest, F.concat(F.lit("phone"), code), key)))
 
