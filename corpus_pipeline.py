@@ -37,9 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that quote no benchmark item."""
-    quotes = decontamination.contamination(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    found = quotes.select("doc_id").distinct().withColumnRenamed("doc_id", "quoting")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["quoting"]), "left_anti")
+    return decontamination.drop_quoting(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
+def text_hash(text: Column) -> Column:
+    """Tells documents apart whose ids are null or repeated; a null text is empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def _seeds(words: str, at: str) -> Column:
     """The hashes of all masks at a position; null where a mask passes the end."""
     return F.array(*[
@@ -56,13 +61,13 @@ def _overlap(size: int, share: float) -> Column:
 
 def contamination(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, share: float = 0.8, id_col: str = "doc_id",
                   text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Each document that quotes a test item: doc_id, item_id, equal_words.
+    """Each document that quotes a test item: doc_id, text_hash, item_id, equal_words.
 
     A quote is a stretch of 13 words (or the whole item, if shorter) in which at
     least 80% of the words are equal, place by place. equal_words is the most in
     any such stretch. Case and punctuation do not count. Items of fewer than five
-    words are no evidence and match nothing; null texts are empty. Documents and
-    items with the same id count as one.
+    words are no evidence and match nothing; null texts are empty. Documents with
+    the same id and text count as one, and so do items with the same id.
 
     The test items' seeds are broadcast in blocks of a fixed size, so any number
     of items works; each block reads the documents once.
@@ -70,21 +75,36 @@ def contamination(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, shar
     items = texts(benchmark, item_col, item_text_col).select(F.col("doc_id").alias("item_id"), words_of(F.col("text")).alias("item"))
     seeds = _windows(items, "item", "item_at").checkpoint()
     blocks = max(1, -(-seeds.count() // BLOCK))
-    rows = texts(docs, id_col, text_col).select("doc_id", words_of(F.col("text")).alias("words"))
+    rows = texts(docs, id_col, text_col).select(
+        "doc_id", text_hash(F.col("text")).alias("text_hash"), words_of(F.col("text")).alias("words"))
     found = None
     for block in range(blocks):
         part = seeds.where(spread("seed", blocks) == block) if blocks > 1 else seeds
         # The words stay in the task: only hits build the stretch to compare.
         hits = _windows(rows, "words", "at").join(F.broadcast(part), "seed").select(
-            "doc_id", "item_id", _overlap(stretch, share).alias("equal_words"))
+            "doc_id", "text_hash", "item_id", _overlap(stretch, share).alias("equal_words"))
         found = hits if found is None else found.unionByName(hits)
-    return found.groupBy("doc_id", "item_id").agg(F.max("equal_words").alias("equal_words")).where("equal_words IS NOT NULL")
+    return found.groupBy("doc_id", "text_hash", "item_id").agg(F.max("equal_words").alias("equal_words")).where(
+        "equal_words IS NOT NULL")
+
+
+def drop_quoting(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 **options: object) -> DataFrame:
+    """The documents that quote no test item, all columns kept."""
+    quotes = contamination(docs, benchmark, id_col=id_col, text_col=text_col, **options).select(
+        F.col("doc_id").alias("quoting"), F.col("text_hash").alias("quoting_hash")).distinct()
+    same = docs[id_col].eqNullSafe(quotes["quoting"]) & (text_hash(docs[text_col]) == quotes["quoting_hash"])
+    return docs.join(quotes, same, "left_anti")
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           **options: object) -> DataFrame:
     """Every document with the test items that it quotes: doc_id, contaminated, item_ids, equal_words."""
-    quotes = contamination(docs, benchmark, **options).groupBy("doc_id").agg(
+    quotes = contamination(docs, benchmark, id_col=id_col, text_col=text_col, **options).groupBy(
+        F.col("doc_id").alias("quoting"), F.col("text_hash").alias("quoting_hash")).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("equal_words").alias("equal_words"))
-    ids = docs.select(F.col(str(options.get("id_col", "doc_id"))).alias("doc_id"))
-    return ids.join(quotes, "doc_id", "left").select(
+    # Hashed before the join, so that no text is shuffled.
+    rows = docs.select(F.col(id_col).alias("doc_id"), text_hash(F.col(text_col)).alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("quoting")) & (F.col("text_hash") == F.col("quoting_hash"))
+    return rows.join(quotes, same, "left").select(
         "doc_id", F.col("item_ids").isNotNull().alias("contaminated"), "item_ids", "equal_words")
