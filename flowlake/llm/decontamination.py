@@ -16,6 +16,8 @@ from flowlake.llm.rows import spread, texts
 
 # Places of the five words that count; the others in the window are ignored.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 4, 7))
+# In items of fewer words than SHORT, a changed word can touch all windows of these masks; four words are kept there, too.
+SHORT, SHORT_MASKS = 11, ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 WORDS = 5
 BLOCK = 500_000
 
@@ -30,18 +32,18 @@ def text_hash(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def _seeds(words: str, at: str) -> Column:
+def _seeds(words: str, at: str, masks: tuple[tuple[int, ...], ...]) -> Column:
     """The hashes of all masks at a position; null where a mask passes the end."""
     return F.array(*[
         F.when(F.col(at) + mask[-1] < F.size(words), F.xxhash64(
-            F.lit(n), *[F.get(words, F.col(at) + k) for k in mask])) for n, mask in enumerate(MASKS)])
+            F.lit(n), *[F.get(words, F.col(at) + k) for k in mask])) for n, mask in enumerate(masks)])
 
 
-def _windows(rows: DataFrame, words: str, at: str) -> DataFrame:
+def _windows(rows: DataFrame, words: str, at: str, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     """One row for each window of each text and mask, with its position and seed."""
-    last = F.size(words) - WORDS
+    last = F.size(words) - min(map(len, masks))
     return rows.withColumn(at, F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))).withColumn(
-        "seed", F.explode(_seeds(words, at))).where("seed IS NOT NULL")
+        "seed", F.explode(_seeds(words, at, masks))).where("seed IS NOT NULL")
 
 
 def _overlap(size: int, share: float) -> Column:
@@ -73,7 +75,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, shar
     of items works; each block reads the documents once.
     """
     items = texts(benchmark, item_col, item_text_col).select(F.col("doc_id").alias("item_id"), words_of(F.col("text")).alias("item"))
-    seeds = _windows(items, "item", "item_at").checkpoint()
+    short = F.size("item") < SHORT
+    seeds = _windows(items.where(~short), "item", "item_at", MASKS).unionByName(
+        _windows(items.where(short & (F.size("item") >= WORDS)), "item", "item_at", MASKS + SHORT_MASKS)).checkpoint()
+    masks = MASKS + SHORT_MASKS if seeds.where(short).limit(1).count() else MASKS
     blocks = max(1, -(-seeds.count() // BLOCK))
     rows = texts(docs, id_col, text_col).select(
         "doc_id", text_hash(F.col("text")).alias("text_hash"), words_of(F.col("text")).alias("words"))
@@ -81,7 +86,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, shar
     for block in range(blocks):
         part = seeds.where(spread("seed", blocks) == block) if blocks > 1 else seeds
         # The words stay in the task: only hits build the stretch to compare.
-        hits = _windows(rows, "words", "at").join(F.broadcast(part), "seed").select(
+        hits = _windows(rows, "words", "at", masks).join(F.broadcast(part), "seed").select(
             "doc_id", "text_hash", "item_id", _overlap(stretch, share).alias("equal_words"))
         found = hits if found is None else found.unionByName(hits)
     return found.groupBy("doc_id", "text_hash", "item_id").agg(F.max("equal_words").alias("equal_words")).where(
