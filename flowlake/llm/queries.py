@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm import chat, decontamination, exact_dedup, packing, pii, sharding, simhash, token_counts, toxicity, warc
+from flowlake.llm import chat, decontamination, exact_dedup, merkle, packing, pii, sharding, simhash, token_counts, toxicity, warc
+from flowlake.llm.ordering import stored
 from flowlake.storage import fresh_dir, table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -120,3 +122,19 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = spark.conf.get("spark.flowlake.pseudonym.key", "unset")
     return pii.pseudonymise(_table(spark, data_dir, "documents"), key)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against the digest of the whole table, and show that changed texts no longer fit it.
+
+    For one document in five the leaf is taken again with the text's A-Z in lower case, as if it had been tampered with.
+    """
+    def leaf(text: Column) -> Column:
+        return merkle.leaf(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(held_out(F.col("doc_id")), leaf(lowered))
+    leaves = _table(spark, data_dir, "documents").select("doc_id", "source", leaf(F.col("text")).alias("leaf"), changed.alias("changed"))
+    proved = merkle.prove(stored(leaves, "leaves")).withColumn("folded_root", merkle.fold(F.coalesce("changed", "leaf"), F.col("proof")))
+    return proved.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
