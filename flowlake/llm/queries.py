@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm import chat, decontamination, exact_dedup, merkle, packing, pii, sharding, simhash, token_counts, toxicity, warc
+from flowlake.llm import chat, decontamination, exact_dedup, grammar, merkle, packing, pii, sharding, simhash, token_counts, toxicity, warc
 from flowlake.llm.ordering import stored
 from flowlake.storage import fresh_dir, table_path
 
@@ -138,3 +138,10 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     proved = merkle.prove(stored(leaves, "leaves")).withColumn("folded_root", merkle.fold(F.coalesce("changed", "leaf"), F.col("proof")))
     return proved.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all documents as token ids, each ended by id 2, and describe what the files give back."""
+    path = fresh_dir(spark, "token-ids")
+    grammar.write_ids(_table(spark, data_dir, "documents"), path, tokenizer_path(), end_id=2)
+    return grammar.read_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
