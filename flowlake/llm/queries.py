@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm import chat, decontamination, exact_dedup, grammar, merkle, packing, pii, sharding, simhash, token_counts, toxicity, warc
+from flowlake.llm import chat, decontamination, exact_dedup, grammar, merkle, packing, pii, sharding, simhash, token_counts, toxicity, warc, whitening
 from flowlake.llm.ordering import stored
 from flowlake.storage import fresh_dir, table_path
 
@@ -145,3 +145,12 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token-ids")
     grammar.write_ids(_table(spark, data_dir, "documents"), path, tokenizer_path(), end_id=2)
     return grammar.read_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings whose entries are finite numbers, rounded to 1/64 and whitened to 16 components."""
+    finite = lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
+    rows = _table(spark, data_dir, "embeddings").where(F.forall("embedding", finite))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    whitened = whitening.whiten(rows.select("vec_id", steps.alias("vector")))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
