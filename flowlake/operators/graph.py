@@ -1,6 +1,6 @@
-"""Address graphs: connected components of attack links and flow-weighted PageRank.
+"""Address graphs: connected components and densely linked cores of attack links, and flow-weighted PageRank.
 
-Both are iterative DataFrame jobs. Each round's result is checkpointed to the
+All are iterative DataFrame jobs. Each round's result is checkpointed to the
 session's checkpoint directory (shared storage on a cluster), which cuts the
 lineage: every round plans a small query over the previous round's files, and
 a lost executor recomputes one round only. (Persisting instead lets the
@@ -13,7 +13,7 @@ partial aggregation like any other key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions.columns import attack_filter
@@ -149,3 +149,35 @@ def host_pagerank(flows: DataFrame, damping: float = 0.85) -> DataFrame:
     edges = rows.groupBy(F.col("src_ip").alias("src"), F.col("dst_ip").alias("dst")).agg(
         F.count(F.lit(1)).alias("w"))
     return pagerank(edges, damping).select(F.col("node").alias("address"), "rank")
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """Each node's neighbours and core number in an undirected graph: node, neighbours, core.
+
+    `edges` has columns x and y; direction, loops and repeats don't matter. A
+    node's core number is the largest k for which it belongs to a set of nodes
+    that each have k neighbours within it. Every node starts with its number of
+    neighbours and takes, round by round, the largest k that k of its neighbours
+    still reach (Lu et al., "The H-index of a network node and its relation to
+    degree and coreness", 2016). Neighbours are counted by their value, cut off
+    at the node's own, so a hub is never gathered in one place.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.where(F.col("x") != F.col("y"))
+    links = links.select("x", "y").union(links.select("y", "x")).distinct().checkpoint()
+    values = links.groupBy(F.col("x").alias("node")).agg(F.count(F.lit(1)).alias("neighbours")).withColumn("core", F.col("neighbours")).checkpoint()
+    falling = Window.partitionBy("x").orderBy(F.desc("value"))
+    while True:
+        own = values.select(F.col("node").alias("x"), F.col("core").alias("own"))
+        seen = links.join(values.select(F.col("node").alias("y"), "core"), "y").join(own, "x")
+        counts = seen.groupBy("x", F.least("core", "own").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        reach = counts.withColumn("n", F.sum("n").over(falling)).groupBy(F.col("x").alias("node")).agg(F.max(F.least("n", "value")).alias("new"))
+        values = _materialize(values.join(reach, "node").select("node", "neighbours", F.col("new").alias("core"), (F.col("new") < F.col("core")).alias("fell")))
+        if values.where("fell").isEmpty():
+            return values.select("node", "neighbours", "core")
+
+
+def attack_graph_cores(flows: DataFrame) -> DataFrame:
+    """How densely each address is linked by attack flows: address, neighbours and core number."""
+    links = flows.where(attack_filter(F.col("label")) & F.col("src_ip").isNotNull() & F.col("dst_ip").isNotNull())
+    return core_numbers(links.select(F.col("src_ip").alias("x"), F.col("dst_ip").alias("y"))).withColumnRenamed("node", "address")
