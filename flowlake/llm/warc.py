@@ -1,9 +1,10 @@
 """WARC archives: write pages as records, and read archives back even where they are damaged.
 
-Every record is a gzip member of its own. The reader checks each member's
-sum, each record's length and each payload's digest. Where a check fails it
-searches for the next valid member (or, in an uncompressed archive, the next
-version line), goes on from there, and reports the bytes between as a gap.
+Every record is written as a gzip member of its own; archives that pack many
+records in a member, or none, are read as well. The reader checks each
+member's sum, each record's length and each payload's digest. Where a check
+fails it searches for the next valid member or version line, goes on from
+there, and reports the bytes between as a gap.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
 STEP = 1 << 16
 LARGEST = 1 << 23  # bytes of a record in one gzip member; longer records take several
+LONGEST_HEAD = 1 << 20  # bytes that a record's headers may take
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SCHEMA = ("archive string, start long, end long, problem string, record_type string, record_id string, target_uri string, "
           "refers_to string, payload_digest string, payload_bytes long, payload binary")
@@ -64,27 +66,62 @@ def compress(data: bytes) -> bytes:
     return out
 
 
-def parse(data: bytes, at: int) -> tuple[Record | None, str]:
-    """The record at a place, or what is wrong with it."""
+def _extent(data: bytes, at: int) -> tuple[dict[str, str], int, int] | str:
+    """Of the record that starts at a place its headers, and where its block starts and ends by them; else what is wrong."""
     if not VERSION.match(data, at):
-        return None, "no version line"
-    head = data.find(b"\r\n\r\n", at)
+        begun = any(v.startswith(data[at:at + len(v)]) for v in (b"WARC/1.0\r\n", b"WARC/1.1\r\n"))
+        return "headers do not end" if begun else "no version line"
+    head = data.find(b"\r\n\r\n", at, at + LONGEST_HEAD)
     if head < 0:
-        return None, "headers do not end"
+        return "headers do not end"
     pairs = [line.split(":", 1) for line in data[at:head].decode("utf-8", "replace").split("\r\n")[1:] if ":" in line]
     headers = {k.strip().lower(): v.strip() for k, v in pairs}
-    if not (length := headers.get("content-length", "")).isdigit():
-        return None, "no length"
-    start, end = head + 4, head + 4 + int(length)
-    if data[end:end + 4] != b"\r\n\r\n":
-        return None, "length does not fit"
-    block = data[start:end]
-    if headers.get("content-type", "").startswith("application/http"):
-        block = block.partition(b"\r\n\r\n")[2]
-    said = headers.get("warc-payload-digest", "")
-    if headers.get("warc-type") == "response" and said.startswith("sha1:") and said[5:] != digest(block):
-        return None, "digest does not fit"
-    return Record(at, end + 4, None, headers, block), ""
+    length = headers.get("content-length", "")
+    return (headers, head + 4, head + 4 + int(length)) if length.isascii() and length.isdigit() else "no length"
+
+
+def _records(data: bytes) -> Iterator[Record]:
+    """All valid records in order, and a gap for what lies between them."""
+    at = 0
+    while at < len(data):
+        found, end = _extent(data, at), 0
+        if isinstance(found, str):
+            problem = found
+        else:
+            headers, start, end = found
+            block, problem = data[start:end], None
+            if data[end:end + 4] != b"\r\n\r\n":
+                problem, end = "length does not fit", 0
+            elif headers.get("content-type", "").startswith("application/http"):
+                block = block.partition(b"\r\n\r\n")[2]
+            said = headers.get("warc-payload-digest", "")
+            if not problem and headers.get("warc-type") == "response" and said.startswith("sha1:") and said[5:] != digest(block):
+                problem = "digest does not fit"
+        if not problem:
+            yield Record(at, end + 4, None, headers, block)
+            at = end + 4
+            continue
+        # A record whose length fits ends where it says; else the next version line starts the next one.
+        following = None if end else VERSION.search(data, at + 1)
+        stop = end + 4 if end else following.start() if following else len(data)
+        yield Record(at, stop, problem)
+        at = stop
+
+
+def _tail(data: bytes) -> tuple[int, int]:
+    """Where the record starts that runs past the data, if the last one does, and how many more bytes to read before looking again."""
+    at = 0
+    while at < len(data):
+        found = _extent(data, at)
+        if found == "headers do not end" and len(data) - at < LONGEST_HEAD:
+            return at, len(data) - at  # as many again, so that tiny members are not looked through each time
+        if isinstance(found, str):
+            at = following.start() if (following := VERSION.search(data, at + 1)) else len(data)
+        elif (end := found[2] + 4) > len(data):
+            return at, end - len(data)
+        else:
+            at = end
+    return at, 0
 
 
 def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
@@ -101,46 +138,68 @@ def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     return b"".join(parts), min(at, len(data)) - len(unpack.unused_data)
 
 
-def _compressed(data: bytes, at: int) -> tuple[Record | None, str]:
-    """The record whose members start at a place."""
-    if not (found := _member(data, at)):
-        return None, "damaged member"
-    content, end = found
-    whole, problem = parse(content, 0)
-    while not whole and problem != "digest does not fit" and (more := _member(data, end)) and not VERSION.match(more[0]):
-        content, end = content + more[0], more[1]
-        whole, problem = parse(content, 0)
-    if whole:
-        whole.start, whole.end = at, end
-    return whole, problem
+def _members(data: bytes) -> Iterator[Record]:
+    """The records of gzip members. A member may hold many, and a record may go on in the next members."""
+    def placed(parts: list[bytes], start: int, end: int) -> Iterator[Record]:
+        for record in _records(b"".join(parts)):
+            record.start, record.end = start, end
+            yield record
+
+    at, begun, missing = 0, 0, 0
+    pending: list[bytes] = []  # of a record that has begun, but not ended
+    while at < len(data):
+        found = _member(data, at)
+        if pending and (not found or VERSION.match(found[0])):
+            yield from placed(pending, begun, at)
+            pending, missing = [], 0
+        if found:
+            content, end = found
+            begun = begun if pending else at
+            pending.append(content)
+            missing -= len(content)
+            if missing <= 0:
+                whole = b"".join(pending)
+                stop, missing = _tail(whole)
+                yield from placed([whole[:stop]], begun, end)
+                begun = at if stop else begun
+                pending = [whole[stop:]] if missing else []
+        else:
+            following = data.find(MEMBER, at + 1)
+            end = following if following > 0 else len(data)
+            yield Record(at, end, "damaged member")
+        at = end
+    yield from placed(pending, begun, at)
 
 
 def salvage(data: bytes) -> Iterator[Record]:
-    """All valid records of an archive in order, and a gap for each run of bytes between them."""
+    """All valid records of an archive in order, and a gap for each run of bytes that gives none.
+
+    Places are those of the archive's own bytes. Records that share a gzip member
+    have its place; what is damaged between them is a gap there, too.
+    """
     packed = data.startswith(MEMBER[:2]) or (MEMBER in data and not VERSION.search(data))
-    read, mark = (_compressed, re.compile(re.escape(MEMBER))) if packed else (parse, VERSION)
-    at, lost, why = 0, None, ""
-    while at < len(data):
-        found, problem = read(data, at)
-        if found:
-            if lost is not None:
-                yield Record(lost, at, why)
-                lost = None
-            yield found
-            at = found.end
-            continue
-        if lost is None:
-            lost, why = at, problem
-        following = mark.search(data, at + 1)
-        at = following.start() if following else len(data)
-    if lost is not None:
-        yield Record(lost, at, why)
+    gap = None
+    for record in _members(data) if packed else _records(data):
+        if not record.problem:
+            if gap:
+                yield gap
+            gap = None
+            yield record
+        elif gap:
+            gap.end = record.end
+        else:
+            gap = record
+    if gap:
+        yield gap
 
 
 def write_archives(pages: DataFrame, path: str, revisit_from: int = 0, id_col: str = "page_id", url_col: str = "url",
-                   payload_col: str = "html") -> None:
+                   payload_col: str = "html", archive_bytes: int = 1 << 28) -> None:
     """Write a record for each page to archives in a new folder that Spark can reach.
 
+    An archive closes with the record that brings it to `archive_bytes`, so that
+    one task can read it back.
+
     Of pages with equal payloads of at least `revisit_from` bytes the one with
     the smallest id is a response and the others revisit it. A null payload is
     empty, a null address too.
@@ -151,18 +210,22 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 0, id_col: s
     firsts = rows.where(F.length("payload") >= revisit_from).groupBy("sha1").agg(F.min("id").alias("first")).checkpoint()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = 0
         for batch in batches:
-            out = []
+            out, archives = [], []
             for page, url, payload, first in zip(*(c.to_pylist() for c in batch.columns)):
                 revisit = first is not None and first != page
                 out.append(compress(record("revisit" if revisit else "response", f"urn:page:{page}", url, payload,
                                            f"urn:page:{first}" if revisit else None)))
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["member"])
+                archives.append(size // archive_bytes)
+                size += len(out[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(archives, pa.int32()), pa.array(out, pa.binary())], ["archive", "member"])
 
-    members = rows.join(firsts, "sha1", "left").select("id", "url", "payload", "first").mapInArrow(pack, "member binary")
+    members = rows.join(firsts, "sha1", "left").select("id", "url", "payload", "first").mapInArrow(pack, "archive int, member binary")
     # Spark's text sink writes bytes as they are. A gzip member ends with the high byte of its length, which is zero
     # below 16 MB: that byte is the separator, and what the files hold are plain members in a row.
-    members.select(F.expr("substring(member, 1, length(member) - 1)").cast("string")).write.option("lineSep", "\0").text(path)
+    members.select("archive", F.expr("substring(member, 1, length(member) - 1)").cast("string").alias("value")).write.partitionBy(
+        "archive").option("lineSep", "\0").text(path)
 
 
 def read_archives(spark, path: str, payloads: bool = True) -> DataFrame:
@@ -170,7 +233,8 @@ def read_archives(spark, path: str, payloads: bool = True) -> DataFrame:
 
     Gaps have a problem and no record. Digest and length describe the full
     payload, also for revisits, which hold none. An archive is read whole by a
-    task, so archives should stay below some hundred MB. An empty file has no records.
+    task, so archives should stay below some hundred MB. An empty file has no
+    records, and neither has a folder without files.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
