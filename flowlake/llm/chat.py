@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flowlake.llm.template import compile_template
 
 TEMPLATE = (
-    "{% for turn in turns %}<|im_start|>{{ turn.role|line }}\n"
+    "{% for turn in turns %}<|im_start|>{{ turn.role|escape|line }}\n"
     "{% if turn.role == 'assistant' %}{% generation %}{{ turn.text|escape }}{% endgeneration %}"
     "{% else %}{{ turn.text|escape }}{% endif %}<|im_end|>\n{% endfor %}"
 )
@@ -59,7 +59,7 @@ FILTERS = {"escape": escape, "line": line, "trim": str.strip}
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """Roles and texts, read back from a text in the default format."""
-    return [(unline(role), unescape(text)) for role, text in TURN.findall(formatted)]
+    return [(unescape(unline(role)), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
 def conversations(rows: DataFrame, id_col: str = "conv_id") -> DataFrame:
