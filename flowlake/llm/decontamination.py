@@ -19,12 +19,19 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 4, 7))
 # In items of fewer words than SHORT, a changed word can touch all windows of these masks; four words are kept there, too.
 SHORT, SHORT_MASKS = 11, ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 WORDS = 5
-BLOCK = 500_000
+BLOCK = 200_000  # seeds broadcast at once; each has at most 450 bytes
+# Scripts written without spaces between words.
+SPACELESS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
 def words_of(text: Column) -> Column:
-    """Lower-cased runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Lower-cased runs of letters and digits; in scripts without spaces every letter stands alone."""
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"[{SPACELESS}]|[\p{{L}}\p{{N}}&&[^{SPACELESS}]]+"), F.lit(0))
+
+
+def _hashes(words: Column) -> Column:
+    """Words as numbers, so that long ones take no more room than short ones."""
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def text_hash(text: Column) -> Column:
@@ -46,19 +53,32 @@ def _windows(rows: DataFrame, words: str, at: str, masks: tuple[tuple[int, ...],
         "seed", F.explode(_seeds(words, at, masks))).where("seed IS NOT NULL")
 
 
-def _overlap(size: int, share: float) -> Column:
-    """The most equal words in any stretch of an item, laid beside the document at a hit; null below the share.
+def _overlap(share: float) -> Column:
+    """The most equal words in any stretch of the item around a hit, laid beside the document; null below the share.
 
-    A stretch is `size` words, or the whole item if it is shorter.
+    `near` holds the item's words from `shift` before the hit, and `length` says how long a stretch is.
     """
-    length = F.least(F.lit(size), F.size("item"))
-    equal = F.transform("item", lambda w, i: F.coalesce(
-        F.get("words", F.col("at") - F.col("item_at") + i) == w, F.lit(False)).cast("int"))
+    equal = F.transform("near", lambda w, i: F.coalesce(
+        F.get("words", F.col("at") - F.col("shift") + i) == w, F.lit(False)).cast("int"))
     # Running totals turn every stretch into one difference. The one-element list computes them once.
     totals = F.aggregate(equal, F.array(F.lit(0)), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))
     best = F.transform(F.array(totals), lambda t: F.array_max(F.transform(
-        F.sequence(length, F.size("item")), lambda end: F.get(t, end) - F.get(t, end - length))))[0]
-    return F.transform(F.array(best), lambda n: F.when(n >= F.ceil(length * share), n))[0]
+        F.sequence(F.col("length"), F.size("near")), lambda end: F.get(t, end) - F.get(t, end - F.col("length")))))[0]
+    return F.transform(F.array(best), lambda n: F.when(n >= F.ceil(F.col("length") * share), n))[0]
+
+
+def _item_seeds(items: DataFrame, stretch: int) -> DataFrame:
+    """Every seed of the items with the words around it: as far as a stretch that holds the seed can reach."""
+    letters = F.size(F.filter("item", lambda w: w.rlike(f"^[{SPACELESS}]$")))
+    # Two letters of a script without spaces say as much as a word.
+    items = items.withColumn("weight", F.when(letters * 2 > F.size("item"), 2).otherwise(1)).where(F.size("item") >= F.col("weight") * WORDS)
+    items = items.select("item_id", _hashes(F.col("item")).alias("item"), F.least(F.col("weight") * stretch, F.size("item")).alias("length"))
+    short = F.size("item") < SHORT
+    seeds = _windows(items.where(~short), "item", "item_at", MASKS).unionByName(
+        _windows(items.where(short), "item", "item_at", MASKS + SHORT_MASKS))
+    first = F.greatest(F.lit(0), F.col("item_at") - F.col("length") + 1)
+    return seeds.select("seed", "item_id", "length", short.alias("short"), (F.col("item_at") - first).alias("shift"),
+                        F.slice("item", first + 1, F.col("item_at") - first + F.col("length")).alias("near"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, share: float = 0.8, id_col: str = "doc_id",
@@ -67,27 +87,28 @@ def contamination(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, shar
 
     A quote is a stretch of 13 words (or the whole item, if shorter) in which at
     least 80% of the words are equal, place by place. equal_words is the most in
-    any such stretch. Case and punctuation do not count. Items of fewer than five
-    words are no evidence and match nothing; null texts are empty. Documents with
-    the same id and text count as one, and so do items with the same id.
+    any such stretch. Case and punctuation do not count. In Chinese, Japanese,
+    Thai and other scripts without spaces every letter is a word, and items take
+    a stretch of 26. Items of fewer than five words, or ten such letters, are no
+    evidence and match nothing; null texts are empty. Documents with the same id
+    and text count as one, and so do items with the same id. Without documents
+    or items there are no rows.
 
     The test items' seeds are broadcast in blocks of a fixed size, so any number
     of items works; each block reads the documents once.
     """
     items = texts(benchmark, item_col, item_text_col).select(F.col("doc_id").alias("item_id"), words_of(F.col("text")).alias("item"))
-    short = F.size("item") < SHORT
-    seeds = _windows(items.where(~short), "item", "item_at", MASKS).unionByName(
-        _windows(items.where(short & (F.size("item") >= WORDS)), "item", "item_at", MASKS + SHORT_MASKS)).checkpoint()
-    masks = MASKS + SHORT_MASKS if seeds.where(short).limit(1).count() else MASKS
+    seeds = _item_seeds(items, stretch).checkpoint()
+    masks = MASKS + SHORT_MASKS if seeds.where("short").limit(1).count() else MASKS
     blocks = max(1, -(-seeds.count() // BLOCK))
     rows = texts(docs, id_col, text_col).select(
-        "doc_id", text_hash(F.col("text")).alias("text_hash"), words_of(F.col("text")).alias("words"))
+        "doc_id", text_hash(F.col("text")).alias("text_hash"), _hashes(words_of(F.col("text"))).alias("words"))
     found = None
     for block in range(blocks):
         part = seeds.where(spread("seed", blocks) == block) if blocks > 1 else seeds
         # The words stay in the task: only hits build the stretch to compare.
         hits = _windows(rows, "words", "at", masks).join(F.broadcast(part), "seed").select(
-            "doc_id", "text_hash", "item_id", _overlap(stretch, share).alias("equal_words"))
+            "doc_id", "text_hash", "item_id", _overlap(share).alias("equal_words"))
         found = hits if found is None else found.unionByName(hits)
     return found.groupBy("doc_id", "text_hash", "item_id").agg(F.max("equal_words").alias("equal_words")).where(
         "equal_words IS NOT NULL")
