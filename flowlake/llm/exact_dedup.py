@@ -1,7 +1,9 @@
 """Exact deduplication: documents with identical texts, found without gathering a group.
 
-Copies are merged in three steps, and every step groups by the full text next
-to its digest, so that two texts with one digest never merge:
+A digest that occurs once has no copy, so digests are counted first and only
+the texts behind repeated ones are compared. These copies are merged in three
+steps, and every step groups by the full text next to its digest, so that two
+texts with one digest never merge:
 
 1. each task merges the copies that it reads (partial aggregation);
 2. groups are merged per salt, so that a text with millions of copies is
@@ -17,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.llm.rows import spread, texts
+from flowlake.sizing import row_count_at_most
 
 SALTS = 16
+LISTED = 500_000  # repeated digests, about 50 MB, that are sent to every task
 
 
 def sha256(text: Column) -> Column:
@@ -35,6 +39,12 @@ def _merge(rows: DataFrame, salts: int, carry: bool) -> DataFrame:
         F.max("doc_id").alias("keep_id"), F.sum("n").alias("group_size"), *kept)
 
 
+def _repeated(rows: DataFrame) -> DataFrame | None:
+    """The digests that occur more than once, for a broadcast; None if they are too many for one."""
+    found = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest").checkpoint()
+    return F.broadcast(found) if row_count_at_most(found, LISTED) else None
+
+
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = SALTS,
                  digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Each document with the group of its text: doc_id, keep_id, group_size, kept, digest.
@@ -45,13 +55,16 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     equal text has an id. An empty table gives no rows.
     """
     rows = texts(docs, id_col, text_col).withColumn("digest", digest(F.col("text")))
-    groups = _merge(rows, salts, carry=False)
+    repeated = _repeated(rows.select("digest"))
+    groups = _merge(rows if repeated is None else rows.join(repeated, "digest", "left_semi"), salts, carry=False)
     # The groups are read twice below; without their texts they are small.
     found = groups.select("digest", "keep_id", "group_size").checkpoint()
     shared = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).count()
     # Where each digest stands for one text, it finds the document's group; else the text must match, too.
-    joined = rows.join(groups, ["digest", "text"]) if shared else rows.drop("text").join(found, "digest")
-    return joined.select("doc_id", "keep_id", "group_size",
+    joined = rows.join(groups, ["digest", "text"], "left") if shared else rows.drop("text").join(found, "digest", "left")
+    alone = F.col("group_size").isNull()
+    joined = joined.withColumn("keep_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")))
+    return joined.select("doc_id", "keep_id", F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
                          F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 
@@ -61,10 +74,13 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     The kept row travels with its group, so no join brings it back. Repeated
     rows count as copies. Texts that are null stay null and count as empty.
     """
-    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col], F.col(text_col).isNull().alias("_null"))
+    others = F.struct(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("columns"), F.col(text_col).isNull().alias("missing"))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        others.alias("row")).withColumn("digest", sha256(F.col("text")))
-    kept = _merge(rows, salts, carry=True)
-    text = F.when(~F.col("row._null"), F.col("text")).alias(text_col)
-    return kept.select(*[text if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
-
+    repeated = _repeated(rows.select("digest"))
+    suspects = rows if repeated is None else rows.join(repeated, "digest", "left_semi")
+    kept = _merge(suspects, salts, carry=True).select("text", "row")
+    if repeated is not None:
+        kept = kept.unionByName(rows.join(repeated, "digest", "left_anti").select("text", "row"))
+    text = F.when(~F.col("row.missing"), F.col("text")).alias(text_col)
+    return kept.select(*[text if c == text_col else F.col("row.columns")[c].alias(c) for c in docs.columns])
