@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlake.llm import decontamination, exact_dedup, packing, queries, simhash, toxicity
 from flowlake.storage import fresh_dir, table_path
@@ -29,10 +30,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each SimHash group: three-word shingles, at most three differing bits."""
-    groups = simhash.near_duplicates(docs, words=3, max_bits=3)
-    kept = groups.where(groups["doc_id"].eqNullSafe(groups["component_id"])).select("component_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["component_id"]), "left_semi")
+    """One document of each SimHash group: three-word shingles, at most three differing bits.
+
+    Documents are told apart by id and text, so ids may be null or repeat. The smallest id stays.
+    """
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("kept_id"), text_hash.alias("kept_hash"))
+    kept = simhash.near_duplicates(docs.select("text", key.alias("key")), words=3, max_bits=3, id_col="key").select("component_id.*").distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (text_hash == kept["kept_hash"]), "left_semi")
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
