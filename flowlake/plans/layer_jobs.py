@@ -221,29 +221,27 @@ def ingest_by_date(spark: SparkSession, announcements: DataFrame, flows: DataFra
     Exports whose rows are there are skipped, so redeliveries and reruns add nothing.
     """
     files = announcements.where(F.col("file_format") == "parquet").select("file_id").distinct()
-    if dated.held_dates(spark, root):
-        files = files.join(dated.read_dates(spark, root).select("file_id").distinct(), "file_id", "left_anti")
-    dated.change_dates(spark, root, clean.drop_columns(flows).join(files, "file_id", "left_semi"), replace=False)
+    if (held := dated.read_dates(spark, root)) is not None:
+        files = files.join(held.select("file_id").distinct(), "file_id", "left_anti")
+    dated.add_rows(root, clean.drop_columns(flows).join(files, "file_id", "left_semi"))
 
 
 def merge_corrections_into_table(spark: SparkSession, table_root: str, new_corrections: DataFrame,
                                  flows: DataFrame | None = None) -> DataFrame:
     """Merge a batch of corrections into the stored flow table, rewriting only the dates that it touches.
 
-    The first merge starts from `flows`. A stopped merge leaves the last complete
-    state readable. Returns the table as it now stands.
+    The first merge starts from `flows`. Merging the same corrections again
+    changes nothing, so a stopped merge is simply repeated. Returns the table as
+    it now stands.
     """
-    held = dated.held_dates(spark, table_root)
-    if not held:
+    held = dated.read_dates(spark, table_root)
+    if held is None:
         if flows is None:
             raise ValueError("the first merge needs the flow table")
-        merged = corrections.apply_corrections(flows, new_corrections, keep_provenance=True)
-        dated.change_dates(spark, table_root, merged, replace=True)
-        return dated.read_dates(spark, table_root) if dated.held_dates(spark, table_root) else merged
-    days = new_corrections.select(dated.day_name(utc_date(F.col("flow_start"))).alias("day")).distinct()
-    if touched := {r.day for r in days.collect()} & set(held):  # one row for each date
-        merged = corrections.merge_corrections(dated.read_dates(spark, table_root, touched), new_corrections)
-        dated.change_dates(spark, table_root, merged, replace=True)
+        dated.replace_dates(table_root, corrections.apply_corrections(flows, new_corrections, keep_provenance=True))
+    else:
+        touched = dated.on_dates(held, new_corrections.select(utc_date(F.col("flow_start"))))
+        dated.replace_dates(table_root, corrections.merge_corrections(touched, new_corrections))
     return dated.read_dates(spark, table_root)
 
 

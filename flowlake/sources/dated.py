@@ -1,14 +1,13 @@
-"""Tables stored by UTC flow date and changed date by date.
+"""Flow tables partitioned by UTC flow date, of which a change rewrites only the dates that it touches.
 
-A change writes its dates under v=<n>/flow_date=<date>. One small write then
-records which versions hold each date's rows, and only what is recorded is
-read. So a stopped change leaves the table as it was, and dates that it does
-not touch keep their files.
+Rows to write back are checkpointed first, as they come from the files that
+they replace. Spark writes the new files beside the table and swaps them in at
+the end, date by date.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,46 +16,21 @@ from flowlake.functions.columns import utc_date
 from flowlake.sources.layers import write_layer
 from flowlake.storage import if_written
 
-NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # the folder name that Spark gives to null
 
+def read_dates(spark: SparkSession, root: str) -> DataFrame | None:
+    """The table's rows with their flow_date; None if nothing was written yet."""
+    return if_written(lambda: spark.read.parquet(root))
 
-def day_name(date: Column) -> Column:
-    """A date's folder name."""
-    return F.coalesce(date.cast("string"), F.lit(NO_DATE))
 
+def add_rows(root: str, rows: DataFrame) -> None:
+    """Append rows to their dates."""
+    write_layer(rows.withColumn("flow_date", utc_date(F.col("flow_start"))), root, partition_by=["flow_date"], mode="append")
 
-def held_dates(spark: SparkSession, root: str) -> dict[str, list[int]]:
-    """The versions that hold each date's rows; one entry for each date."""
-    rows = if_written(lambda: spark.read.parquet(f"{root}/_dates").collect()) or []
-    last = max((r.change for r in rows), default=0)
-    return {r.day: r.versions for r in rows if r.change == last}
 
-
-def read_dates(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
-    """The table's rows, or those of some dates, with their flow_date."""
-    held = held_dates(spark, root)
-    paths = [f"{root}/v={v}/flow_date={day}" for day in sorted(held if days is None else days) for v in held[day]]
-    return spark.read.option("basePath", root).parquet(*paths).drop("v")
-
-
-def change_dates(spark: SparkSession, root: str, rows: DataFrame, replace: bool, as_dealt: bool = False) -> None:
-    """Add rows to their dates or, with `replace`, put them in place of all that those dates held.
-
-    Rows of a date meet in few tasks, unless `as_dealt` keeps their partitions.
-    """
-    held = held_dates(spark, root)
-    version = max((v for versions in held.values() for v in versions), default=0) + 1
-    path = f"{root}/v={version}"
-    dated = rows.withColumn("flow_date", utc_date(F.col("flow_start")))
-    if as_dealt:
-        dated.write.mode("overwrite").partitionBy("flow_date").parquet(path)
-    else:
-        write_layer(dated, path, partition_by=["flow_date"])
-    written = spark.read.schema("flow_date date").parquet(path).select(day_name(F.col("flow_date")).alias("day")).distinct()
-    changed = {r.day: [version] if replace else [*held.get(r.day, []), version] for r in written.collect()}
-    if changed:
-        record = [(version, day, versions) for day, versions in (held | changed).items()]
-        spark.createDataFrame(record, "change int, day string, versions array<int>").coalesce(1).write.mode("append").parquet(f"{root}/_dates")
+def replace_dates(root: str, rows: DataFrame) -> None:
+    """Put rows in place of all that their dates held."""
+    dated = rows.withColumn("flow_date", utc_date(F.col("flow_start"))).checkpoint()
+    write_layer(dated, root, partition_by=["flow_date"], replace_partitions_only=True)
 
 
 def _files(table: DataFrame) -> DataFrame:
@@ -67,21 +41,32 @@ def _files(table: DataFrame) -> DataFrame:
 
 
 def compact(spark: SparkSession, root: str, target_bytes: int = 128 << 20) -> DataFrame:
-    """Merge the files of each date that several changes have written into as few as the target size allows.
+    """Merge the files of each date into as few as the target size allows.
 
-    Returns flow_date, rows, files_before and files_after. A date that one
-    change holds is left alone, so compacting again rewrites nothing.
+    Returns flow_date, rows, files_before and files_after. A date that has no
+    more files than it needs is left alone, so compacting again rewrites nothing.
     """
-    before = _files(read_dates(spark, root)).checkpoint()
-    if split := [day for day, versions in held_dates(spark, root).items() if len(versions) > 1]:
-        parts = before.select("flow_date", F.ceil(F.col("size") / target_bytes).alias("parts"))  # one row for each date
-        rows = read_dates(spark, root, split)
-        part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.col("parts"))
-        dealt = rows.select("*", "_metadata").join(
-            F.broadcast(parts.withColumnRenamed("flow_date", "day")), F.col("flow_date").eqNullSafe(F.col("day")))
-        dealt = dealt.withColumn("part", part).repartition(
-            int(spark.conf.get("spark.sql.shuffle.partitions")), "flow_date", "part")
-        change_dates(spark, root, dealt.select(*rows.columns), replace=True, as_dealt=True)
-    after = _files(read_dates(spark, root)).select(F.col("flow_date").alias("day"), "rows", F.col("files").alias("files_after"))
+    table = spark.read.parquet(root)
+    before = _files(table).withColumn("parts", F.ceil(F.col("size") / target_bytes)).checkpoint()
+    split = {r.flow_date: r.parts for r in before.where("files > parts").collect()}  # one row for each date
+    if split:
+        days = spark.createDataFrame(list(split.items()), "day date, parts long")
+        rows = table.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")).where(_on(list(split)))
+        rows = rows.join(F.broadcast(days), F.col("flow_date").eqNullSafe(F.col("day")))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = rows.select(*table.columns, F.pmod("place", "parts").alias("part")).checkpoint().repartition(tasks, "flow_date", "part")
+        dealt.drop("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("flow_date").parquet(root)
+    after = _files(spark.read.parquet(root)).select(F.col("flow_date").alias("day"), "rows", F.col("files").alias("files_after"))
     return before.drop("rows").join(after, F.col("flow_date").eqNullSafe(F.col("day"))).select(
         "flow_date", "rows", F.col("files").alias("files_before"), "files_after")
+
+
+def _on(days: list[dt.date | None]) -> Column:
+    """A filter for some dates, null among them, by which Spark skips the other dates' files."""
+    named = F.col("flow_date").isin([d for d in days if d is not None])
+    return named | F.col("flow_date").isNull() if None in days else named
+
+
+def on_dates(table: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows of the dates that `days`, a column of dates, lists."""
+    return table.where(_on([r[0] for r in days.distinct().collect()]))

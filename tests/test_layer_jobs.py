@@ -174,16 +174,23 @@ def test_a_merge_rewrites_only_the_dates_it_touches(spark, tmp_path):
     flows, corr = (spark.read.parquet(f"{d}/{name}.parquet") for name in ("flow_records", "label_corrections"))
     root = tmp_path / "table"
     layer_jobs.merge_corrections_into_table(spark, str(root), corr.limit(0), flows)
-    first = {p.name: sorted(f.name for f in p.glob("*.parquet")) for p in (root / "v=1").glob("flow_date=*")}
+    files = lambda: {p.name: sorted(f.name for f in p.glob("*.parquet")) for p in root.glob("flow_date=*")}
+    first = files()
     one = corr.join(flows.select("flow_id", "flow_start"), ["flow_id", "flow_start"], "left_semi").limit(1).checkpoint()
     merged = layer_jobs.merge_corrections_into_table(spark, str(root), one)
     day = str(one.select(F.to_date("flow_start")).first()[0])
-    assert [p.name for p in (root / "v=2").glob("flow_date=*")] == [f"flow_date={day}"] and len(first) > 1
-    read = {f.split("/v=")[1] for f in merged.inputFiles()}
-    assert read >= {f"1/{name}/{f}" for name, files in first.items() if name != f"flow_date={day}" for f in files}
+    now = files()
+    assert {name for name in first if now[name] != first[name]} == {f"flow_date={day}"} and set(now) == set(first) and len(first) > 1
     assert merged.count() == flows.count() and merged.where("corrected").count() > 0
     layer_jobs.merge_corrections_into_table(spark, str(root), corr.limit(0))  # nothing to merge, nothing written
-    assert not (root / "v=3").exists()
+    assert files() == now
+
+
+def test_files_that_one_write_left_are_merged(spark, tmp_path):
+    flows = spark.read.parquet(f"{data_dir('sf0.001')}/flow_records.parquet")
+    flows.repartition(4).withColumn("flow_date", F.to_date("flow_start")).write.partitionBy("flow_date").parquet(str(tmp_path / "t"))
+    assert all(r.files_before > r.files_after == 1 for r in dated.compact(spark, str(tmp_path / "t")).collect())
+    assert dated.read_dates(spark, str(tmp_path / "t")).select(*flows.columns).exceptAll(flows).count() == 0
 
 
 def test_compaction_keeps_rows_and_later_ingestion(spark, tmp_path):
