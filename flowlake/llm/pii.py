@@ -16,14 +16,20 @@ from pyspark.sql import functions as F
 from flowlake.llm.rows import texts
 
 ROUNDS = 8
+JOINED = 256  # pieces of a text that are put together at once
 # What each kind looks like. Candidates are validated afterwards; what fails stays as it is.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    "key": r"(?<![A-Za-z0-9])(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{24,99}|xox[abprs]-[A-Za-z0-9-]{10,99})(?![A-Za-z0-9])",
+    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|"
+             r"(?<![\w+)-])\(\d{3}\) ?\d{3}[ .-]\d{4}(?![\w-])|(?<![\w+./-])0\d{2,4}[ /-]\d{6,8}(?![\w-]|[./]\d)",
+    "ipv6": r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[A-Fa-f:]*\d)[0-9A-Fa-f]{2,4}(?::[0-9A-Fa-f]{1,4}){0,5}::"
+            r"(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "date": r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)",
+    "date": r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})"
+            r"(?:(?=T\d{2}:)|(?![\w/-]|\.\d))",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<!\w)(?:(?<!\d[ -])|(?=[3-9]|2[2-7])(?=(?:\d{4}[ -]?){3}\d|\d{4}[ -]\d{6}[ -]\d{4}|(?:\d[ -]){12}\d))"
             r"\d(?:[ -]?\d){12,18}(?!\w)",  # within a row of numbers, only where digits are grouped as on a card
@@ -38,7 +44,9 @@ IBAN_LENGTHS = {country: n for n, countries in {
     29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 # The country codes of phone numbers: none begins another one.
 CALLING_CODE = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
-DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
+# By the mark between their parts; the first format that gives a date counts, so 01/02/1999 is in February.
+DATE_FORMATS = {"-": ["yyyy-MM-dd"], "/": ["dd/MM/yyyy", "MM/dd/yyyy"], ".": ["dd.MM.yyyy"]}
+KEY_PREFIX = "^(?:A[KS]IA|gh[a-z]_|sk_live_|xox[a-z]-)"
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)  # 73,000 days, to the end of 2099
 
 
@@ -123,12 +131,12 @@ def _ip(value: Column, key: str) -> Column:
         f.cast("string") for f in (F.floor(x.a / 256), x.a % 256, F.floor(x.b / 256), x.b % 256)]))[0]
 
 
-def _date(value: Column, mark: str, key: str) -> Column:
-    day = F.datediff(F.try_to_timestamp(value, F.lit(DATE_FORMATS[mark])).cast("date"), F.lit(FIRST_DAY).cast("date"))
+def _date(value: Column, written: str, key: str) -> Column:
+    day = F.datediff(F.try_to_timestamp(value, F.lit(written)).cast("date"), F.lit(FIRST_DAY).cast("date"))
     a, b = (F.lit(n).cast("long") for n in DAYS)
     p = _feistel(F.floor(day / b), day % b, a, b, F.lit("date"), key)
     new = F.transform(F.array(p), lambda x: F.date_format(
-        F.date_add(F.lit(FIRST_DAY).cast("date"), (x.a * b + x.b).cast("int")), DATE_FORMATS[mark]))[0]
+        F.date_add(F.lit(FIRST_DAY).cast("date"), (x.a * b + x.b).cast("int")), written))[0]
     return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), new)
 
 
@@ -176,12 +184,18 @@ def _replace(match: Column, key: str) -> Column:
     octets = F.forall(F.split(match, r"\."), lambda x: _number(x) < 256)
     hexes = F.when(F.length(match) > 0, keyed(F.lower(match), F.length(match)))
     valid_ssn = ~match.rlike("^(000|666|9)|-00-|-0000$")
-    dates = [(F.lit(True) & match.contains(m) & is_a("date"), of("date", _date(match, m, key))) for m in DATE_FORMATS]
+    dates = [(F.lit(True) & match.contains(m) & is_a("date"), of("date", F.coalesce(*[_date(match, f, key) for f in formats])))
+             for m, formats in DATE_FORMATS.items()]
+    prefix = F.regexp_extract(match, KEY_PREFIX, 0)
+    token = keyed(match, F.length(match) - F.length(prefix))
+    sixes = F.concat(F.lit("fd"), keyed(F.lower(match), F.lit(30)))
     rules = [
         (is_a("email"), of("email", F.concat(F.lit("u"), keyed(F.lower(match), F.lit(12)), F.lit("@example.invalid")))),
         (is_a("secret") & match.rlike("[0-9]") & match.rlike("[A-Fa-f]"),
          of("secret", F.when(match == F.upper(match), F.upper(hexes)).otherwise(hexes))),
         (is_a("iban") & (iban_remainder(compact) == 1), of("iban", _iban(compact, key))),
+        (is_a("key"), of("secret", F.concat(prefix, F.when(match == F.upper(match), F.upper(token)).otherwise(token)))),
+        (is_a("ipv6"), of("ip", F.concat_ws(":", *[F.substring(sixes, n, 4) for n in range(1, 33, 4)]))),
         (is_a("phone"), of("phone", _phone(match, digits, key))),
         (is_a("ip") & octets, of("ip", _ip(match, key))),
         *dates,
@@ -195,10 +209,15 @@ def _replace(match: Column, key: str) -> Column:
 
 
 def _phone(match: Column, digits: Column, key: str) -> Column:
-    """The country code stays; the rest is permuted."""
-    code = F.regexp_extract(digits, CALLING_CODE, 0)
+    """The country code, or the 0 before an area code, stays; the rest is permuted.
+
+    Numbers as (803) 555-5351 are American, and stay linked to those with +1.
+    """
+    american = match.startswith("(")
+    code = F.when(american, "").when(match.startswith("0"), "0").otherwise(F.regexp_extract(digits, CALLING_CODE, 0))
     rest = F.substring(digits, F.length(code) + 1, F.length(digits))
-    return _fill(match, F.concat(code, permute_digits(rest, F.concat(F.lit("phone"), code), key)))
+    country = F.when(american, "1").otherwise(code)
+    return _fill(match, F.concat(code, permute_digits(rest, F.concat(F.lit("phone"), country), key)))
 
 
 def _join(pieces: Column) -> Column:
@@ -215,8 +234,15 @@ def _join(pieces: Column) -> Column:
             F.greatest(cut - F.length(p.piece), F.lit(0)).alias("skip"),
             F.when(taken.isNotNull(), F.concat(s.kinds, F.array(p.new.kind))).otherwise(s.kinds).alias("kinds"))
 
+    def block(s: Column, some: Column) -> Column:
+        done = F.aggregate(some, F.struct(none.alias("out"), s.skip.alias("skip"), none.alias("kinds")), step)
+        return F.transform(F.array(done), lambda d: F.struct(
+            F.concat(s.out, F.array(F.array_join(d.out, ""))).alias("out"), d.skip.alias("skip"), F.concat(s.kinds, d.kinds).alias("kinds")))[0]
+
+    # In blocks, as each step copies what its array holds so far.
     none = F.array().cast("array<string>")
-    return F.aggregate(pieces, F.struct(none.alias("out"), F.lit(0).alias("skip"), none.alias("kinds")), step)
+    blocks = F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(JOINED)), lambda at: F.slice(pieces, at, F.lit(JOINED)))
+    return F.aggregate(blocks, F.struct(none.alias("out"), F.lit(0).alias("skip"), none.alias("kinds")), block)
 
 
 def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -224,9 +250,10 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
 
     Covers card numbers (Luhn), IBANs (modulo 97), IPv4 addresses, dates, phone and
     social security numbers, which are permuted within their format, and e-mail
-    addresses and hexadecimal secrets, which get a keyed digest in their place.
-    A number that fails its check is no personal data and stays. Null texts stay
-    null, with nothing replaced; rows that repeat an id are returned each.
+    and IPv6 addresses, access keys and hexadecimal secrets, which get a keyed
+    digest in their place. A number that fails its check is no personal data and
+    stays. Null texts stay null, with nothing replaced; rows that repeat an id are
+    returned each. An empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     # Every kind has a digit or an @. The first entry stands for the text before the first candidate.

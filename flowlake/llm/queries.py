@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 import string
 from collections.abc import Iterator
 
@@ -118,9 +119,10 @@ def benchmark_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced.
 
-    The key is the session's setting spark.flowlake.pseudonym.key. Set a secret one: whoever knows it can undo the pseudonyms.
+    The key is the session's setting spark.flowlake.pseudonym.key: whoever knows it can undo the pseudonyms, and runs with
+    the same key give the same ones. Where none is set, a random key is drawn for this run and not kept.
     """
-    key = spark.conf.get("spark.flowlake.pseudonym.key", "unset")
+    key = spark.conf.get("spark.flowlake.pseudonym.key", None) or secrets.token_hex(32)
     return pii.pseudonymise(_table(spark, data_dir, "documents"), key)
 
 
