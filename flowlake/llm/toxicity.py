@@ -21,6 +21,7 @@ from flowlake.llm import string_kernel
 from flowlake.llm.rows import texts
 
 MEMO = 500_000  # words whose decision a process remembers; it forgets all and starts again beyond that
+TURNS = 4  # fits of the machine at most
 SPACED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")  # single characters in a row are read as one word, too
 
 
@@ -74,14 +75,15 @@ def _curve(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return (float(w[0]), float(-w[1] / w[0])) if w[0] > 0.1 else (4.0, 0.0)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_texts: int = 6000, max_words: int = 12000, landmarks: int = 256,
+def train(docs: DataFrame, labels: DataFrame, max_texts: int = 6000, step: int = 6000, landmarks: int = 256,
           id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
     """Learn from labelled texts: at most `max_texts` of each class, drawn by a hash of the id.
 
-    Words are counted with Spark; the machine is trained on the driver with a
-    few times `max_words` words. Labels other than 0 and 1 are left
-    out, and so are the words that toxic texts share with others. Without texts
-    of both classes every score is low.
+    All words of these texts count. Spark counts them, and the machine is trained
+    on the driver: with all insults and, turn by turn, the harmless words that it
+    judges worst, `step` at least, until it has seen all that it judges wrongly.
+    Labels other than 0 and 1 are left out, and so are the words that toxic texts
+    share with others. Without texts of both classes every score is low.
     """
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     drawn = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts) for kind in (0, 1)]
@@ -97,23 +99,24 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = 6000, max_words:
     suspects = counts.where("bad > 1").withColumns({"odds": odds, "proof": odds * F.sqrt("bad")}).where("odds > 3")
     own = words.where("toxic = 1").join(suspects, "word").groupBy("doc_id").agg(F.max("proof").alias("most"))
     insults = words.where("toxic = 1").join(suspects, "word").join(own, "doc_id").where("proof >= 0.5 * most").groupBy("word").agg(
-        F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "word").limit(max_words).collect()
-    common = counts.where("good > 0").orderBy(F.desc("good"), "word").limit(max_words)
-    others = counts.where("good > 0").orderBy(F.xxhash64("word"), "word").limit(4 * max_words)
+        F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "word").collect()
     bad = {r.word: r.n for r in insults}
-    good = {r.word: r.good for r in common.unionByName(others).collect() if r.word not in bad}
+    good = {r.word: r.good for r in counts.where("good > 0").select("word", "good").collect() if r.word not in bad}
     if not bad or not good:
         return Model(np.zeros(string_kernel.SHAPES), -1.0)
-    # Fit twice: the second time with the harmless words that the first machine found hardest.
     pool = sorted(good)
-    near = pool[::max(1, len(pool) // (max_words // 2))]
-    for _ in range(2):
+    near = pool[::max(1, len(pool) // step)]
+    for turn in range(TURNS):
         target = np.array([1.0] * len(bad) + [-1.0] * len(near))
         weight = np.minimum(10.0, [*bad.values(), *[good[w] for w in near]])
         marks = [*list(bad)[:landmarks // 2], *near[:landmarks // 4], *near[landmarks // 4::max(1, len(near) // (landmarks // 4))]]
         model = Model(*string_kernel.train([*bad, *near], target, weight, marks))
-        hardest = np.argsort(-string_kernel.decide(pool, model.table, model.bias), kind="stable")[:max_words // 2]
-        near = list(dict.fromkeys([*[pool[n] for n in hardest], *near]))
+        judged = string_kernel.decide(pool, model.table, model.bias)
+        wrong = np.count_nonzero(judged > -1)
+        worst = [pool[n] for n in np.argsort(-judged, kind="stable")[:max(step, wrong)]]
+        if turn and set(worst[:wrong]) <= set(near):
+            break
+        near = list(dict.fromkeys([*worst, *near]))
     scored = _worst(sample, model).join(sample.select("doc_id", "toxic"), "doc_id").select("worst", "toxic").collect()
     return Model(model.table, model.bias, *_curve(*np.array(scored, float).T))
 
