@@ -94,7 +94,7 @@ def train(words: list[str], target: np.ndarray, weight: np.ndarray, landmarks: l
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > 1e-4 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])  # Nystroem: likeness with the landmarks, made independent
-    x = np.concatenate([features(words[k:k + 500]) @ marks.T for k in range(0, len(words), 500)]) @ root
+    x = np.concatenate([features(words[k:k + 100]) @ marks.T for k in range(0, len(words), 100)]) @ root
     x = np.column_stack([x, np.ones(len(x))])
     w, ridge = np.zeros(x.shape[1]), np.append(np.ones(x.shape[1] - 1), 1e-3)
     for _ in range(rounds):  # Newton steps: a least-squares fit to the words within the margin
