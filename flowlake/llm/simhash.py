@@ -6,8 +6,8 @@ and Xiao, "Pigeonring: A Principle for Faster Thresholded Similarity Search",
 VLDB 2018): cut two fingerprints into 16 segments on a ring. If they differ in
 at most d bits in all, some segment starts a chain in which the first l
 segments differ in at most l * d / 16 bits, for every l. The first segments
-of that chain are therefore equal and serve as a join key; the longer chains
-are checked before the whole distance.
+of that chain are therefore equal and serve as a join key, together with one half
+of the segments after them; the longer chains are checked before the whole distance.
 
 Copies share a fingerprint and are compared once, whatever their number.
 """
@@ -62,28 +62,72 @@ def fingerprints(docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_c
     return rows.mapInArrow(each, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fingerprint long")
 
 
-def _differ(a: str, b: str, segments: int) -> Column:
-    """In how many bits the first segments of two turned fingerprints differ."""
-    return F.bit_count(F.shiftrightunsigned(F.col(a).bitwiseXOR(F.col(b)), 64 - WIDTH * segments))
+def _bits(start: int, count: int) -> int:
+    """A mask of `count` bits after the first `start`, as a signed integer."""
+    mask = ((1 << count) - 1) << (64 - start - count)
+    return mask - 2**64 if mask >= 2**63 else mask
 
 
-def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Pairs x < y of distinct fingerprints that differ in at most max_bits bits, each pair once."""
-    if not 0 <= max_bits < SEGMENTS:
-        raise ValueError(f"max_bits must be from 0 to {SEGMENTS - 1}")
+def _turned(x: Column, by: Column) -> Column:
+    """A fingerprint turned left on the ring; Java shifts by 64 - 0 like by 0."""
+    return F.call_function("shiftleft", x, by).bitwiseOR(F.call_function("shiftrightunsigned", x, F.lit(64) - by))
+
+
+def _pairs(parts: DataFrame, max_bits: int) -> DataFrame:
+    """Fingerprints x < y of different parts that differ in at most max_bits bits, with their parts; pairs may repeat.
+
+    The segments that start a chain are equal. Those that follow with room for
+    one bit are cut into halves, one of which is equal, too, and lengthens the key.
+    """
     budget = [n * max_bits // SEGMENTS for n in range(SEGMENTS + 1)]
-    same = max(n for n in range(SEGMENTS + 1) if budget[n] == 0)  # so many segments at a chain's start are equal
-    turns = [F.struct(F.lit(i).alias("at"), (F.shiftleft("x", WIDTH * i).bitwiseOR(
-        F.shiftrightunsigned("x", 64 - WIDTH * i)) if i else F.col("x")).alias("turned")) for i in range(SEGMENTS)]
-    ring = prints.select(F.col("fingerprint").alias("x")).distinct().checkpoint().select(
-        "x", F.explode(F.array(*turns)).alias("t")).select(
-        "x", "t.at", "t.turned", F.shiftrightunsigned("t.turned", 64 - WIDTH * same).alias("key"))
-    other = ring.select(F.col("x").alias("y"), "at", F.col("turned").alias("turned_y"), "key")
-    near = F.col("x") < F.col("y")
-    for n in range(same + 1, SEGMENTS + 1):
+    same = WIDTH * max(n for n in range(SEGMENTS + 1) if budget[n] == 0)
+    half = (WIDTH * max(n for n in range(SEGMENTS + 1) if budget[n] <= 1) - same) // 2
+    masks = [_bits(0, same) | _bits(same + half * k, half) for k in range(2 if half else 1)]
+    turns = F.array(*[F.struct(F.lit(WIDTH * n).alias("by"), F.lit(k).alias("half")) for n in range(SEGMENTS) for k in range(len(masks))])
+    ring = parts.select("x", "part", F.explode(turns).alias("t")).select("x", "part", "t.by", "t.half")
+    a, b = ring.alias("a"), ring.alias("b")
+
+    def key(side: str) -> Column:  # computed on both sides of the shuffle, so that rows stay short
+        mask = F.when(F.col(f"{side}.half") == 0, masks[0]).otherwise(masks[-1])
+        return _turned(F.col(f"{side}.x"), F.col(f"{side}.by")).bitwiseAND(mask)
+
+    differ = _turned(F.col("a.x").bitwiseXOR(F.col("b.x")), F.col("a.by"))
+    near = (F.col("a.x") < F.col("b.x")) & (F.col("a.part") != F.col("b.part"))
+    for n in range(1, SEGMENTS + 1):
         if n == SEGMENTS or budget[n + 1] > budget[n]:  # the longest chain of each budget includes the shorter ones
-            near &= _differ("turned", "turned_y", n) <= budget[n]
-    return ring.join(other, ["at", "key"]).where(near).select("x", "y").distinct()
+            near &= F.bit_count(differ.bitwiseAND(_bits(0, WIDTH * n))) <= budget[n]
+    found = a.join(b, (F.col("a.by") == F.col("b.by")) & (F.col("a.half") == F.col("b.half")) & (key("a") == key("b")) & near)
+    return found.select("a.x", F.col("b.x").alias("y"), F.col("a.part").alias("part_x"), F.col("b.part").alias("part_y"))
+
+
+def _alone(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each distinct fingerprint as a part of its own."""
+    if not 0 <= max_bits < SEGMENTS:
+        raise ValueError(f"max_bits must be from 0 to {SEGMENTS - 1}")
+    return prints.select(F.col("fingerprint").alias("x")).distinct().withColumn("part", F.col("x")).checkpoint()
+
+
+def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
+    """Pairs x < y of distinct fingerprints that differ in at most max_bits bits, each pair once."""
+    return _pairs(_alone(prints, max_bits), max_bits).select("x", "y").distinct()
+
+
+def part_links(parts: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs x < y of parts that hold fingerprints with at most max_bits differing bits, each pair once."""
+    return _pairs(parts, max_bits).select(F.least("part_x", "part_y").alias("x"), F.greatest("part_x", "part_y").alias("y")).distinct()
+
+
+def linked_parts(prints: DataFrame, max_bits: int = 3) -> DataFrame:
+    """Each distinct fingerprint, x, and the smallest one that a chain of links joins it to, part.
+
+    Links of one bit are joined first, then those of two, and so on. Pairs that are
+    in one part by then are skipped, so a dense cluster doesn't emit all its pairs.
+    """
+    parts = _alone(prints, max_bits)
+    for bits in range(1, max_bits + 1):
+        joined = connected_components(part_links(parts, bits))
+        parts = parts.join(joined, parts["part"] == joined["node"], "left").select("x", F.coalesce("component", "part").alias("part")).checkpoint()
+    return parts
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_col: str = "doc_id",
@@ -95,9 +139,8 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_col:
     any other. Rows that repeat an id are returned each. An empty table gives no rows.
     """
     prints = fingerprints(docs, words, id_col, text_col).checkpoint()
-    parts = connected_components(links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).join(parts, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")).checkpoint()
+    parts = linked_parts(prints, max_bits).select(F.col("x").alias("fingerprint"), F.col("part").alias("component"))
+    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).join(parts, "fingerprint").checkpoint()
     ids = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
     named = firsts.join(ids, "component").select("fingerprint", "component_id").checkpoint()
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
