@@ -28,6 +28,7 @@ from flowlake.operators.graph import connected_components
 SEGMENTS = 16
 WIDTH = 64 // SEGMENTS
 SEED = 42
+KEY = 28  # bits of a join key that are enough; shorter ones are lengthened
 
 
 def fingerprint(text: str, words: int = 3) -> int:
@@ -76,12 +77,12 @@ def _turned(x: Column, by: Column) -> Column:
 def _pairs(parts: DataFrame, max_bits: int) -> DataFrame:
     """Fingerprints x < y of different parts that differ in at most max_bits bits, with their parts; pairs may repeat.
 
-    The segments that start a chain are equal. Those that follow with room for
-    one bit are cut into halves, one of which is equal, too, and lengthens the key.
+    The segments that start a chain are equal. If that makes a short key, those that follow
+    with room for one bit are cut into halves, one of which is equal, too, and lengthens it.
     """
     budget = [n * max_bits // SEGMENTS for n in range(SEGMENTS + 1)]
     same = WIDTH * max(n for n in range(SEGMENTS + 1) if budget[n] == 0)
-    half = (WIDTH * max(n for n in range(SEGMENTS + 1) if budget[n] <= 1) - same) // 2
+    half = (WIDTH * max(n for n in range(SEGMENTS + 1) if budget[n] <= 1) - same) // 2 if same < KEY else 0
     masks = [_bits(0, same) | _bits(same + half * k, half) for k in range(2 if half else 1)]
     turns = F.array(*[F.struct(F.lit(WIDTH * n).alias("by"), F.lit(k).alias("half")) for n in range(SEGMENTS) for k in range(len(masks))])
     ring = parts.select("x", "part", F.explode(turns).alias("t")).select("x", "part", "t.by", "t.half")
