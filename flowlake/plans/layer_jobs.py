@@ -284,5 +284,5 @@ def flow_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label-free anomaly score of every flow row."""
+    """Label-free scores of every flow row: how unusual it is, and how large the flood that it is part of."""
     return models.flow_anomaly_scores(inputs.flows(spark, data_dir))

@@ -73,3 +73,32 @@ def test_odd_flows_score_highest(spark):
     top = scores.orderBy(F.desc("anomaly_score")).limit(5).collect()
     assert {r.flow_id for r in top} == {"odd"}
     assert scores.where("is_anomaly").count() < 0.1 * scores.count()
+
+
+def test_flood_flags_point_at_attacks(spark):
+    flows = spark.read.parquet(f"{data_dir('sf0.01')}/flow_records.parquet")
+    shares = {r.label: r.share for r in models.flow_anomaly_scores(flows).groupBy("label").agg(F.avg(F.col("is_flood").cast("int")).alias("share")).collect()}
+    assert shares["ddos"] > 0.4 and shares["Benign"] < 0.02
+
+
+def test_flood_scores_of_a_small_flood(spark):
+    # Made up for the test: 500 alike flows without a target address, among flows that are alone.
+    start = F.timestamp_seconds(F.lit(1_772_000_000))
+    doubles = {c: F.lit(1.0) for c in models.DOUBLE_FEATURES}
+    counts = {c: F.lit(1) for c in models.FEATURES if c not in doubles}
+    ids = {"file_id": F.lit(1), "row_idx": F.col("id"), "flow_id": F.lit("x"), "label": F.lit(None).cast("string"), "flow_start": start}
+    rows = spark.range(2500).withColumns({**doubles, **counts, **ids, "dst_ip": F.when(F.col("id") >= 500, F.concat(F.lit("10.0.0."), "id"))})
+    found = models.flow_anomaly_scores(rows).collect()
+    assert len(found) == 2500 and {r.row_idx for r in found if r.is_flood} == set(range(500))
+    assert models.flow_anomaly_scores(rows.limit(0)).isEmpty()
+
+
+def test_clusters_find_separate_groups(spark):
+    # Made up for the test: three kinds of flows, 40, 60 and 100 of them, far apart in every feature.
+    kind = F.when(F.col("id") < 40, 0).when(F.col("id") < 100, 1).otherwise(2)
+    rows = spark.range(200).withColumns({c: F.pow(F.lit(100), kind).cast("long") + F.col("id") % 2 for c in models.FEATURES}).withColumn(
+        "label", F.when(kind == 0, "ddos").when(kind == 1, "Benign"))
+    found = {r.flows: r for r in models.flow_clusters(rows, k=3).collect()}
+    assert set(found) == {40, 60, 100}
+    assert (found[40].attack_flows, found[60].benign_flows, found[100].other_flows) == (40, 60, 100)
+    assert found[40].attack_share == 1.0 and found[60].median_duration in (100, 101) and found[100].top_dst_port in (10000, 10001)
