@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import itertools
 import unicodedata
-from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -25,16 +25,26 @@ LETTERS = EDGE + 1
 SHAPES = LETTERS ** 3
 
 
-@functools.cache
-def _letter(char: str) -> tuple[int, ...]:
-    """The numbers of a character, without case; none if it is no letter."""
-    return tuple(ord(c) - 97 if "a" <= c <= "z" else 26 + ord(c) % OTHERS for c in char.casefold() if c.isalpha())
+UNSEEN, NO_LETTER = -2, -1
+_NUMBERS = np.full(0x110000, UNSEEN, np.int8)  # by code point, filled as characters turn up
+_NUMBERS[ord("\n")] = EDGE
+
+
+def _number(code: int) -> int:
+    """The number of a character; letters outside a to z share a few."""
+    char = chr(code)
+    return NO_LETTER if not char.isalpha() else code - 97 if "a" <= char <= "z" else 26 + code % OTHERS
 
 
-def letters(word: str) -> list[int]:
-    """The word's letters as numbers, between marks for its ends; other characters are left out."""
-    out = [n for c in unicodedata.normalize("NFC", word) for n in _letter(c)]
-    return [EDGE, *out, EDGE] if out else []
+def _letters(words: list[str]) -> np.ndarray:
+    """The letters of all words as numbers, without case, each word between two marks; other characters are left out."""
+    text = unicodedata.normalize("NFC", "\n" + "\n\n".join(words) + "\n").casefold()
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    numbers = _NUMBERS[codes]
+    if len(new := np.unique(codes[numbers == UNSEEN])):
+        _NUMBERS[new] = [_number(int(c)) for c in new]
+        numbers = _NUMBERS[codes]
+    return numbers[numbers != NO_LETTER]
 
 
 @functools.cache
@@ -45,17 +55,21 @@ def _places(length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, (weight / np.sqrt((weight ** 2).sum())).astype(np.float32) if len(at) else weight
 
 
-def _windows(words: list[str]) -> dict[int, tuple[list[int], list[list[int]]]]:
-    """By length, the words' numbers and letters; a long word is in there several times."""
-    out: dict[int, tuple[list[int], list[list[int]]]] = defaultdict(lambda: ([], []))
-    for n, word in enumerate(words):
-        own = letters(word)
-        for start in range(0, max(1, len(own) - LONGEST // 2), LONGEST // 2) if len(own) > LONGEST else (0,):
-            part = own[start:start + LONGEST]
-            if len(part) >= 3:
-                out[len(part)][0].append(n)
-                out[len(part)][1].append(part)
-    return out
+def _windows(words: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """By length, the words' numbers and letters; a long word is in there several times. Words hold no line breaks."""
+    if not words:
+        return
+    letters = _letters(words)
+    marks = np.flatnonzero(letters == EDGE)
+    first, size = marks[::2], marks[1::2] - marks[::2] + 1
+    step = LONGEST // 2
+    times = np.where(size > LONGEST, -(-(size - step) // step), 1)
+    rows = np.repeat(np.arange(len(words)), times)
+    skip = (np.arange(len(rows)) - np.repeat(np.cumsum(times) - times, times)) * step
+    start, length = first[rows] + skip, np.minimum(LONGEST, size[rows] - skip)
+    for n in np.unique(length[length >= 3]).tolist():
+        own = np.flatnonzero(length == n)
+        yield n, rows[own], letters[start[own][:, None] + np.arange(n)].astype(np.int32)
 
 
 def _shapes(parts: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -67,23 +81,34 @@ def _shapes(parts: np.ndarray, at: np.ndarray) -> np.ndarray:
 def features(words: list[str]) -> np.ndarray:
     """Each word's weight on every subsequence."""
     out = np.zeros((len(words), SHAPES), np.float32)
-    for length, (rows, parts) in _windows(words).items():
+    for length, rows, parts in _windows(words):
         at, weight = _places(length)
-        shapes = _shapes(np.array(parts), at)
-        np.add.at(out, (np.array(rows)[:, None], shapes), weight)
+        np.add.at(out, (rows[:, None], _shapes(parts, at)), weight)
+    return out
+
+
+def likeness(words: list[str], marks: np.ndarray) -> np.ndarray:
+    """The kernel between words and landmarks, given the landmarks' features: only subsequences that a word has are read."""
+    columns = np.ascontiguousarray(marks.T)
+    out = np.zeros((len(words), len(marks)), np.float32)
+    for length, rows, parts in _windows(words):
+        at, weight = _places(length)
+        step = max(1, 20_000 // len(at))
+        for k in range(0, len(rows), step):
+            np.add.at(out, rows[k:k + step], weight @ columns[_shapes(parts[k:k + step], at)])
     return out
 
 
 def decide(words: list[str], table: np.ndarray, bias: float) -> np.ndarray:
-    """The machine's decision for each word; for a long word, the highest of its windows."""
+    """The machine's decision for each word, the bias at least; for a long word, the highest of its windows."""
     out = np.full(len(words), bias, np.float32)
     table = table.astype(np.float32)
-    for length, (rows, parts) in _windows(words).items():
+    for length, rows, parts in _windows(words):
         at, weight = _places(length)
-        step = max(1, 2_000_000 // len(at))
+        step = max(1, 500_000 // len(at))
         for k in range(0, len(rows), step):
-            found = table[_shapes(np.array(parts[k:k + step]), at)] @ weight + bias
-            np.maximum.at(out, np.array(rows[k:k + step]), found)
+            found = table.take(_shapes(parts[k:k + step], at)) @ weight + bias
+            np.maximum.at(out, rows[k:k + step], found)
     return out
 
 
@@ -94,7 +119,7 @@ def train(words: list[str], target: np.ndarray, weight: np.ndarray, landmarks: l
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > 1e-4 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])  # Nystroem: likeness with the landmarks, made independent
-    x = np.concatenate([features(words[k:k + 100]) @ marks.T for k in range(0, len(words), 100)]) @ root
+    x = likeness(words, marks) @ root
     x = np.column_stack([x, np.ones(len(x))])
     w, ridge = np.zeros(x.shape[1]), np.append(np.ones(x.shape[1] - 1), 1e-3)
     for _ in range(rounds):  # Newton steps: a least-squares fit to the words within the margin
