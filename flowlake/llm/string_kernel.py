@@ -89,13 +89,14 @@ def features(words: list[str]) -> np.ndarray:
 
 def likeness(words: list[str], marks: np.ndarray) -> np.ndarray:
     """The kernel between words and landmarks, given the landmarks' features: only subsequences that a word has are read."""
-    columns = np.ascontiguousarray(marks.T)
     out = np.zeros((len(words), len(marks)), np.float32)
-    for length, rows, parts in _windows(words):
-        at, weight = _places(length)
-        step = max(1, 20_000 // len(at))
-        for k in range(0, len(rows), step):
-            np.add.at(out, rows[k:k + step], weight @ columns[_shapes(parts[k:k + step], at)])
+    for first in range(0, len(marks), 64):  # a few landmarks at a time: their weights are copied, side by side
+        columns, part = np.ascontiguousarray(marks[first:first + 64].T), out[:, first:first + 64]
+        for length, rows, parts in _windows(words):
+            at, weight = _places(length)
+            step = max(1, 20_000 // len(at))
+            for k in range(0, len(rows), step):
+                np.add.at(part, rows[k:k + step], weight @ columns[_shapes(parts[k:k + step], at)])
     return out
 
 

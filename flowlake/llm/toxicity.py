@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,22 +102,26 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = 6000, step: int =
     insults = words.where("toxic = 1").join(suspects, "word").join(own, "doc_id").where("proof >= 0.5 * most").groupBy("word").agg(
         F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "word").collect()
     bad = {r.word: r.n for r in insults}
-    good = {r.word: r.good for r in counts.where("good > 0").select("word", "good").collect() if r.word not in bad}
-    if not bad or not good:
+    # The harmless words stay in Arrow's compact form; only those in use become Python strings.
+    harmless = counts.where("good > 0").select("word", "good").toArrow()
+    harmless = harmless.filter(pc.invert(pc.is_in(harmless["word"], pa.array(list(bad), harmless.schema.field("word").type)))).sort_by("word")
+    pool, good = harmless["word"], harmless["good"].to_numpy()
+    if not bad or not len(pool):
         return Model(np.zeros(string_kernel.SHAPES), -1.0)
-    pool = sorted(good)
-    near = pool[::max(1, len(pool) // step)]
+    near = np.arange(0, len(pool), max(1, len(pool) // step))
     for turn in range(TURNS):
         target = np.array([1.0] * len(bad) + [-1.0] * len(near))
-        weight = np.minimum(10.0, [*bad.values(), *[good[w] for w in near]])
-        marks = [*list(bad)[:landmarks // 2], *near[:landmarks // 4], *near[landmarks // 4::max(1, len(near) // (landmarks // 4))]]
-        model = Model(*string_kernel.train([*bad, *near], target, weight, marks))
-        judged = string_kernel.decide(pool, model.table, model.bias)
+        weight = np.minimum(10.0, [*bad.values(), *good[near]])
+        words = pool.take(pa.array(near)).to_pylist()
+        marks = [*list(bad)[:landmarks // 2], *words[:landmarks // 4], *words[landmarks // 4::max(1, len(words) // (landmarks // 4))]]
+        model = Model(*string_kernel.train([*bad, *words], target, weight, marks))
+        judged = np.concatenate([string_kernel.decide(pool.slice(k, 20_000).to_pylist(), model.table, model.bias)
+                                 for k in range(0, len(pool), 20_000)])
         wrong = np.count_nonzero(judged > -1)
-        worst = [pool[n] for n in np.argsort(-judged, kind="stable")[:max(step, wrong)]]
-        if turn and set(worst[:wrong]) <= set(near):
+        worst = np.argsort(-judged, kind="stable")[:max(step, wrong)]
+        if turn and np.isin(worst[:wrong], near).all():
             break
-        near = list(dict.fromkeys([*worst, *near]))
+        near = np.array(list(dict.fromkeys([*worst.tolist(), *near.tolist()])))
     scored = _worst(sample, model).join(sample.select("doc_id", "toxic"), "doc_id").select("worst", "toxic").collect()
     return Model(model.table, model.bias, *_curve(*np.array(scored, float).T))
 
