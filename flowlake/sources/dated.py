@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from flowlake.functions.columns import utc_date
 from flowlake.sources.layers import write_layer
@@ -22,9 +23,12 @@ def read_dates(spark: SparkSession, root: str) -> DataFrame | None:
     return if_written(lambda: spark.read.parquet(root))
 
 
-def add_rows(root: str, rows: DataFrame) -> None:
-    """Append rows to their dates."""
-    write_layer(rows.withColumn("flow_date", utc_date(F.col("flow_start"))), root, partition_by=["flow_date"], mode="append")
+def add_exports(root: str, rows: DataFrame, files: DataFrame) -> None:
+    """Append the rows of some exports, listed by file_id, to their dates. Every export leaves files of its own."""
+    numbered = files.select("file_id", (F.row_number().over(Window.orderBy("file_id")) - 1).alias("task")).checkpoint()  # one row for each export
+    dated = rows.join(F.broadcast(numbered), "file_id").withColumn("flow_date", utc_date(F.col("flow_start")))
+    apart = dated.select(*rows.columns, "flow_date", "task").repartitionById(max(1, numbered.count()), F.col("task").cast("int")).drop("task")
+    apart.write.mode("append").partitionBy("flow_date").parquet(root)
 
 
 def replace_dates(root: str, rows: DataFrame) -> None:

@@ -213,3 +213,14 @@ def test_compaction_keeps_rows_and_later_ingestion(spark, tmp_path):
     assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
     dated.compact(spark, root, target_bytes=20_000)
     assert dated.read_dates(spark, root).drop("flow_date").exceptAll(whole).count() == 0
+
+
+def test_exports_ingested_together_leave_files_of_their_own(spark, tmp_path):
+    root = str(tmp_path / "bronze")
+    flows = spark.read.parquet(f"{data_dir('sf0.001')}/flow_records.parquet").withColumn("file_id", F.col("row_idx") % 5)
+    files = flows.select("file_id", F.lit("parquet").alias("file_format"))
+    layer_jobs.ingest_by_date(spark, files, flows, root)
+    layer_jobs.ingest_by_date(spark, files, flows, root)  # announced again
+    expected = flows.groupBy(F.to_date("flow_start").alias("day")).agg(F.count("*").alias("n"), F.countDistinct("file_id").alias("files"))
+    assert {(r.flow_date, r.rows, r.files_before, r.files_after) for r in dated.compact(spark, root).collect()} == {
+        (r.day, r.n, r.files, 1) for r in expected.collect()}
