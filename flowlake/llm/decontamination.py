@@ -53,6 +53,15 @@ def _windows(rows: DataFrame, words: str, at: str, masks: tuple[tuple[int, ...],
         "seed", F.explode(_seeds(words, at, masks))).where("seed IS NOT NULL")
 
 
+def _nearby(windows: DataFrame, reach: int) -> DataFrame:
+    """The windows with only the words within `reach` of them, and `at` as the place in these.
+
+    Every hit carries its words. With whole documents that would be the square of a long document's length.
+    """
+    before = F.least("at", F.lit(reach))
+    return windows.select("doc_id", "text_hash", "seed", before.alias("at"), F.slice("words", F.col("at") - before + 1, before + reach).alias("words"))
+
+
 def _overlap(share: float) -> Column:
     """The most equal words in any stretch of the item around a hit, laid beside the document; null below the share.
 
@@ -106,8 +115,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, shar
     found = None
     for block in range(blocks):
         part = seeds.where(spread("seed", blocks) == block) if blocks > 1 else seeds
-        # The words stay in the task: only hits build the stretch to compare.
-        hits = _windows(rows, "words", "at", masks).join(F.broadcast(part), "seed").select(
+        # In scripts without spaces a stretch has twice as many words.
+        hits = _nearby(_windows(rows, "words", "at", masks), 2 * stretch).join(F.broadcast(part), "seed").select(
             "doc_id", "text_hash", "item_id", _overlap(share).alias("equal_words"))
         found = hits if found is None else found.unionByName(hits)
     return found.groupBy("doc_id", "text_hash", "item_id").agg(F.max("equal_words").alias("equal_words")).where(
