@@ -141,6 +141,16 @@ def test_similar_sources(spark):
     assert alike.similar_sources(_flows(spark, rows[:0])).count() == 0
 
 
+def test_contacts_are_compared_set_by_set(spark, monkeypatch):
+    """Sources with more contacts than one set holds are compared in several, with one row for each set."""
+    monkeypatch.setattr(alike, "SET_SIZE", 7)
+    rows = [(s, "t", 1, 3600 * hour, "ddos") for s, hours in (("a", range(40)), ("b", range(3, 43)), ("c", range(20, 60))) for hour in hours]
+    found = {r.src_ip: (r.contacts, r.source_group) for r in alike.similar_sources(_flows(spark, rows)).collect()}
+    assert found == {"a": (40, "a"), "b": (40, "a"), "c": (40, "c")}
+    sets = alike._contact_sets(spark.range(40).selectExpr("'a' AS src_ip", "id AS contact"), 40).collect()
+    assert len(sets) == 6 and sorted(c for r in sets for c in r.held) == list(range(40))
+
+
 def _cores(links):
     near = defaultdict(set)
     for a, b in links:
