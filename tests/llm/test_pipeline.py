@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
 import os
+import tempfile
 
 import corpus_pipeline
 from data_paths import data_dir
@@ -17,6 +18,14 @@ def test_one_document_of_each_near_group_stays(spark):
     assert sorted(map(str, kept.collect())) == sorted(map(str, [r for r in docs.collect() if r.text not in (rows[1][1], rows[2][1])]))
 
 
+def test_long_documents_that_repeat_a_quote_are_dropped(spark):
+    # Made-up texts: the first document repeats the benchmark's item for 24,000 words.
+    item = BASE[:BASE.index(" item30 ")]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{(folder := tempfile.mkdtemp())}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, f"{item} " * 800), (2, "other words " * 12000)], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_quotes(spark, docs, folder).collect()] == [2]
+
+
 def test_the_whole_pipeline(spark):
     folder = data_dir("sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
