@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.llm.rows import spread, texts
+from flowlake.sizing import broadcast_if_small
 
 # Places of the five words that count; the others in the window are ignored.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 4, 7))
@@ -20,6 +21,7 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 4, 7))
 SHORT, SHORT_MASKS = 11, ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 WORDS = 5
 BLOCK = 200_000  # seeds broadcast at once; each has at most 450 bytes
+LISTED = 500_000  # quoting documents, about 50 MB, that are sent to every task
 # Scripts written without spaces between words.
 SPACELESS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
@@ -125,11 +127,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, shar
 
 def drop_quoting(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  **options: object) -> DataFrame:
-    """The documents that quote no test item, all columns kept."""
+    """The documents that quote no test item, all columns kept.
+
+    The quoting documents are found first. Unless they are too many for a
+    broadcast, the others then stay in the tasks that read them: no text is
+    shuffled or sorted.
+    """
     quotes = contamination(docs, benchmark, id_col=id_col, text_col=text_col, **options).select(
-        F.col("doc_id").alias("quoting"), F.col("text_hash").alias("quoting_hash")).distinct()
+        F.col("doc_id").alias("quoting"), F.col("text_hash").alias("quoting_hash")).distinct().checkpoint()
     same = docs[id_col].eqNullSafe(quotes["quoting"]) & (text_hash(docs[text_col]) == quotes["quoting_hash"])
-    return docs.join(quotes, same, "left_anti")
+    return docs.join(broadcast_if_small(quotes, LISTED), same, "left_anti")
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -26,6 +26,15 @@ def test_long_documents_that_repeat_a_quote_are_dropped(spark):
     assert [r.doc_id for r in corpus_pipeline.drop_benchmark_quotes(spark, docs, folder).collect()] == [2]
 
 
+def test_no_text_is_shuffled_to_drop_quotes(spark):
+    spark.createDataFrame([(1, BASE)], "item_id long, text string").write.parquet(f"{(folder := tempfile.mkdtemp())}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, f"so: {BASE}"), (2, "other words"), (None, BASE), (None, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_quotes(spark, docs, folder)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert sorted(map(str, kept.collect())) == ["Row(doc_id=2, text='other words')", "Row(doc_id=None, text=None)"]
+
+
 def test_the_whole_pipeline(spark):
     folder = data_dir("sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
