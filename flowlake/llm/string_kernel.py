@@ -23,6 +23,8 @@ OTHERS = 13  # numbers that letters other than a to z share
 EDGE = 26 + OTHERS  # marks a word's ends
 LETTERS = EDGE + 1
 SHAPES = LETTERS ** 3
+MARKS = 32  # landmarks whose features are held at once
+BLOCK = 2048  # words that a fit takes at once
 
 
 UNSEEN, NO_LETTER = -2, -1
@@ -113,21 +115,40 @@ def decide(words: list[str], table: np.ndarray, bias: float) -> np.ndarray:
     return out
 
 
+def _alike(words: list[str], landmarks: list[str]) -> np.ndarray:
+    """The kernel between words and landmarks; the features of a few landmarks are held at a time."""
+    out = np.empty((len(words), len(landmarks)), np.float32)
+    for k in range(0, len(landmarks), MARKS):
+        out[:, k:k + MARKS] = likeness(words, features(landmarks[k:k + MARKS]))
+    return out
+
+
 def train(words: list[str], target: np.ndarray, weight: np.ndarray, landmarks: list[str],
           cost: float = 10.0, rounds: int = 25) -> tuple[np.ndarray, float]:
-    """Fit a squared-hinge machine to words with targets 1 and -1; returns the subsequences' weights and the bias."""
-    marks = features(landmarks)
-    values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
+    """Fit a squared-hinge machine to words with targets 1 and -1; returns the subsequences' weights and the bias.
+
+    Of all words only the likeness with the landmarks is held; the sums of a fit are taken block by block.
+    """
+    values, vectors = np.linalg.eigh(_alike(landmarks, landmarks).astype(np.float64))
     keep = values > 1e-4 * values.max()
-    root = vectors[:, keep] / np.sqrt(values[keep])  # Nystroem: likeness with the landmarks, made independent
-    x = likeness(words, marks) @ root
-    x = np.column_stack([x, np.ones(len(x))])
-    w, ridge = np.zeros(x.shape[1]), np.append(np.ones(x.shape[1] - 1), 1e-3)
+    # Nystroem: likeness with the landmarks, made independent. The last row and column are the bias.
+    root = np.zeros((len(landmarks) + 1, np.count_nonzero(keep) + 1))
+    root[:-1, :-1], root[-1, -1] = vectors[:, keep] / np.sqrt(values[keep]), 1
+    alike = _alike(words, landmarks)
+    w, ridge = np.zeros(root.shape[1]), np.append(np.ones(root.shape[1] - 1), 1e-3)
     for _ in range(rounds):  # Newton steps: a least-squares fit to the words within the margin
-        near = target * (x @ w) < 1
-        part = x[near] * (cost * weight[near])[:, None]
-        new = np.linalg.solve(part.T @ x[near] + np.diag(ridge), part.T @ target[near])
+        square, side, folded = np.zeros((len(root), len(root))), np.zeros(len(root)), root @ w
+        for k in range(0, len(words), BLOCK):
+            x = np.column_stack([alike[k:k + BLOCK], np.ones(len(alike[k:k + BLOCK]))])
+            goal = target[k:k + BLOCK]
+            near = goal * (x @ folded) < 1
+            part = x[near] * (cost * weight[k:k + BLOCK][near])[:, None]
+            square += part.T @ x[near]
+            side += part.T @ goal[near]
+        new = np.linalg.solve(root.T @ square @ root + np.diag(ridge), root.T @ side)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
-    return (root @ w[:-1]) @ marks, float(w[-1])
+    *shares, bias = root @ w
+    table = sum(np.array(shares[k:k + MARKS]) @ features(landmarks[k:k + MARKS]) for k in range(0, len(landmarks), MARKS))
+    return table, float(bias)

@@ -2,6 +2,7 @@
 
 import collections
 import itertools
+import tracemalloc
 import unicodedata
 
 import numpy as np
@@ -43,3 +44,15 @@ def test_a_long_word_is_as_bad_as_its_worst_part():
     table = kernel.features(["idiot"])[0]
     hidden = "q" * 500 + "idiot" + "q" * 500
     assert kernel.decide([hidden], table, 0.0)[0] > 4 * kernel.decide(["q" * 1005], table, 0.0)[0] + 0.05
+
+
+def test_training_holds_little_more_than_the_likeness_with_the_landmarks():
+    words = ["".join(x) for x in itertools.islice(itertools.product("abcdefghijklmnopqrst", repeat=4), 0, 160_000, 8)]
+    target = np.array([1.0 if "a" in w else -1.0 for w in words])
+    landmarks = words[::len(words) // 256][:256]
+    tracemalloc.start()
+    table, bias = kernel.train(words, target, np.ones(len(words)), landmarks)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 4 * (4 * len(words) * len(landmarks))
+    assert np.mean((kernel.decide(words, table, bias) > 0) == (target > 0)) > 0.95
