@@ -23,7 +23,7 @@ OTHERS = 13  # numbers that letters other than a to z share
 EDGE = 26 + OTHERS  # marks a word's ends
 LETTERS = EDGE + 1
 SHAPES = LETTERS ** 3
-MARKS = 32  # landmarks whose features are held at once
+MARKS = 64  # landmarks that words are compared with at once
 BLOCK = 2048  # words that a fit takes at once
 
 
@@ -115,6 +115,12 @@ def decide(words: list[str], table: np.ndarray, bias: float) -> np.ndarray:
     return out
 
 
+def _among(landmarks: list[str]) -> np.ndarray:
+    """The kernel among landmarks; their features are held no longer than this takes."""
+    marks = features(landmarks)
+    return (marks @ marks.T).astype(np.float64)
+
+
 def _alike(words: list[str], landmarks: list[str]) -> np.ndarray:
     """The kernel between words and landmarks; the features of a few landmarks are held at a time."""
     out = np.empty((len(words), len(landmarks)), np.float32)
@@ -129,7 +135,7 @@ def train(words: list[str], target: np.ndarray, weight: np.ndarray, landmarks: l
 
     Of all words only the likeness with the landmarks is held; the sums of a fit are taken block by block.
     """
-    values, vectors = np.linalg.eigh(_alike(landmarks, landmarks).astype(np.float64))
+    values, vectors = np.linalg.eigh(_among(landmarks))
     keep = values > 1e-4 * values.max()
     # Nystroem: likeness with the landmarks, made independent. The last row and column are the bias.
     root = np.zeros((len(landmarks) + 1, np.count_nonzero(keep) + 1))
